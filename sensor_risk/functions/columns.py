@@ -51,5 +51,4 @@ def floor_time(ts: Column, seconds: int) -> Column:
 
 def is_finite(col: Column) -> Column:
     """Not null, not NaN and not infinite."""
-    return (col.isNotNull() & ~F.isnan(col)
-            & (col != F.lit(float("inf"))) & (col != F.lit(float("-inf"))))
+    return F.coalesce(F.abs(col) < F.lit(float("inf")), F.lit(False))

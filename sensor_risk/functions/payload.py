@@ -39,9 +39,13 @@ def object_map(text: Column) -> Column:
     return F.when(starts_object, F.from_json(text, "map<string,string>", JSON_OPTIONS))
 
 
-def json_kind(text: Column, obj: Column) -> Column:
+def parsed_variant(text: Column, obj: Column) -> Column:
+    """Non-object payloads as a variant (null when not valid JSON)."""
+    return F.when(obj.isNull(), F.try_parse_json(text))
+
+
+def json_kind(text: Column, obj: Column, variant: Column) -> Column:
     """object, array, string, number, boolean or null; null when not JSON."""
-    variant = F.try_parse_json(text)
     schema = F.schema_of_variant(variant)
     trimmed = F.trim(text)
     array_text = F.when(trimmed.startswith("["), F.from_json(text, "array<string>", JSON_OPTIONS))
@@ -57,9 +61,8 @@ def json_kind(text: Column, obj: Column) -> Column:
             .when(trimmed.isin(*NON_FINITE_TOKENS), F.lit("number")))
 
 
-def is_empty_value(text: Column, kind: Column, obj: Column) -> Column:
+def is_empty_value(text: Column, kind: Column, obj: Column, variant: Column) -> Column:
     """null, false, 0, '', {} or []."""
-    variant = F.try_parse_json(text)
     return F.coalesce(
         (kind == "null")
         | ((kind == "boolean") & (F.try_variant_get(variant, "$", "boolean") == F.lit(False)))

@@ -70,23 +70,30 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_roc_auc(scored_test(spark, data_dir))
 
 
-def shifted_candidates(prepared: DataFrame, base: RiskFormula, shifts) -> DataFrame:
-    """Score every row under each intercept shift in one scan.
+def candidate_scores(prepared: DataFrame, base: RiskFormula, candidates: dict,
+                     label_type: str = "string") -> DataFrame:
+    """Score every row under each candidate (a name -> intercept shift) in one scan.
 
-    Each row is repeated once per candidate by ``explode`` (a generator, not
-    a join), and the candidate's probability is one column expression.
+    Each row is repeated once per candidate by ``inline`` (a generator, not
+    a join); the candidate's probability is one column expression.
     """
-    shift_col = F.explode(F.array(*[F.lit(float(s)) for s in shifts])).alias("shift")
-    expanded = prepared.select("*", shift_col)
+    entries = [F.struct(F.lit(k).cast(label_type).alias("candidate"), F.lit(float(v)).alias("_shift"))
+               for k, v in candidates.items()]
+    expanded = prepared.select("*", F.inline(F.array(*entries)))
     z = None
     for name in FEATURES:
         term = F.lit(float(base.weights[name])) * F.col(name)
         z = term if z is None else z + term
-    z = z + (F.lit(float(base.intercept)) + F.col("shift"))
+    z = z + (F.lit(float(base.intercept)) + F.col("_shift"))
     if base.z_places is not None:
         z = F.round(z, base.z_places)
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return expanded.select("shift", prob.alias("probability"), F.col("Machine_failure").alias("label"))
+    return expanded.select("candidate", prob.alias("probability"), F.col("Machine_failure").alias("label"))
+
+
+def shifted_candidates(prepared: DataFrame, base: RiskFormula, shifts) -> DataFrame:
+    scored = candidate_scores(prepared, base, {float(s): s for s in shifts}, "double")
+    return scored.withColumnRenamed("candidate", "shift")
 
 
 def evaluate_candidates(spark: SparkSession, data_dir: str, shifts=DEFAULT_SHIFTS) -> DataFrame:
