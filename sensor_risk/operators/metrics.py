@@ -164,8 +164,11 @@ def approx_roc_auc(scored: DataFrame, by=None, label: str = "label", prob: str =
 def evaluation_table(scored: DataFrame, by, **kw) -> DataFrame:
     """Counts, recall, F1, accuracy and ROC AUC per group, in one result."""
     by = _by(by)
-    counts = confusion_counts(scored, by, **kw).select(
-        *by, "tn", "fp", "fn", "tp", recall_col().alias("recall"), f1_col().alias("f1"),
+    keys = by or ["_all"]
+    frame = scored if by else scored.withColumn("_all", F.lit(0))
+    counts = confusion_counts(frame, keys, **kw).select(
+        *keys, "tn", "fp", "fn", "tp", recall_col().alias("recall"), f1_col().alias("f1"),
         accuracy_col().alias("accuracy"))
-    auc = roc_auc(scored, by)
-    return counts.join(auc, by, "left")
+    auc = roc_auc(frame, keys)
+    out = counts.join(auc, keys, "left")
+    return out if by else out.drop("_all")

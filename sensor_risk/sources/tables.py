@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stream_source_path(path: str) -> str:
+    """The file stream source reads folders; a single file becomes a glob matching only it."""
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table's files (new files are picked up)."""
@@ -27,4 +34,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(stream_source_path(table_path(data_dir, name)))
