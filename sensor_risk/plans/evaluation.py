@@ -9,6 +9,7 @@ from sensor_risk.operators import metrics as E
 from sensor_risk.operators import prepare as P
 from sensor_risk.operators.scoring import score_readings as _score_readings
 from sensor_risk.plans.readings import prepared_split, readings
+from sensor_risk.plans import sqlparts as S
 from sensor_risk.schemas import FEATURES
 
 DEFAULT_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0)
@@ -101,3 +102,53 @@ def evaluate_candidates(spark: SparkSession, data_dir: str, shifts=DEFAULT_SHIFT
     scored = shifted_candidates(prepared_split(spark, data_dir, "test"), reference_model(), shifts)
     return E.evaluation_table(scored, ["shift"]).select(
         "shift", "tn", "fp", "fn", "tp", "recall", "f1", "accuracy", "roc_auc")
+
+
+# Reference SQL (DuckDB) for the scoring and evaluation jobs.
+SCORE_READINGS_SQL = f"""WITH {S.PREPARED}
+SELECT UDI, {S.probability()} AS probability, Machine_failure AS label FROM prepared"""
+
+APPLY_THRESHOLD_SQL = f"""WITH {S.PREPARED}, scored AS (SELECT UDI, {S.probability()} AS probability FROM prepared)
+SELECT UDI, probability, CASE WHEN probability > 0.5 THEN 1 ELSE 0 END FROM scored"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {S.SCORED_TEST}, {S.COUNTS}
+SELECT 'Normal', 'Normal', tn FROM counts UNION ALL SELECT 'Normal', 'Fail', fp FROM counts
+UNION ALL SELECT 'Fail', 'Normal', fn FROM counts UNION ALL SELECT 'Fail', 'Fail', tp FROM counts"""
+
+RECALL_SCORE_SQL = f"""WITH {S.SCORED_TEST}, {S.COUNTS}
+SELECT coalesce(tp / nullif(tp + fn, 0), 0.0) FROM counts"""
+
+F1_SCORE_SQL = f"""WITH {S.SCORED_TEST}, {S.COUNTS}
+SELECT coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) FROM counts"""
+
+ACCURACY_SCORE_SQL = f"""WITH {S.SCORED_TEST}, {S.COUNTS}
+SELECT (tp + tn) / nullif(n, 0) FROM counts"""
+
+HARD_LABEL_AUC_SQL = f"""WITH {S.SCORED_TEST}, {S.COUNTS}
+SELECT (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 FROM counts"""
+
+# Brute force over all (positive, negative) pairs.
+ROC_AUC_SQL = f"""WITH {S.SCORED_TEST}
+SELECT avg(CASE WHEN p.probability > n.probability THEN 1.0
+                WHEN p.probability = n.probability THEN 0.5 ELSE 0.0 END)
+FROM scored p JOIN scored n ON p.label = 1 AND n.label = 0"""
+
+EVALUATE_CANDIDATES_SQL = f"""WITH {S.PREPARED},
+shifts AS (SELECT * FROM (VALUES (-1.0), (-0.5), (0.0), (0.5), (1.0)) t(shift)),
+scored AS (SELECT shift, {S.probability('shift')} AS probability, Machine_failure AS label
+           FROM prepared, shifts WHERE split = 'test'),
+counts AS (
+  SELECT shift,
+         count(*) FILTER (WHERE label = 0 AND probability <= 0.5) AS tn,
+         count(*) FILTER (WHERE label = 0 AND probability > 0.5) AS fp,
+         count(*) FILTER (WHERE label = 1 AND probability <= 0.5) AS fn,
+         count(*) FILTER (WHERE label = 1 AND probability > 0.5) AS tp,
+         count(*) AS n
+  FROM scored GROUP BY shift),
+auc AS (
+  SELECT p.shift, avg(CASE WHEN p.probability > q.probability THEN 1.0
+                           WHEN p.probability = q.probability THEN 0.5 ELSE 0.0 END) AS roc_auc
+  FROM scored p JOIN scored q ON p.shift = q.shift AND p.label = 1 AND q.label = 0 GROUP BY p.shift)
+SELECT c.shift, tn, fp, fn, tp, coalesce(tp / nullif(tp + fn, 0), 0.0),
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0), coalesce((tp + tn) / nullif(n, 0), 0.0), roc_auc
+FROM counts c LEFT JOIN auc a ON c.shift = a.shift"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensor_risk.operators import prepare as P
 from sensor_risk.operators import profile as A
+from sensor_risk.plans import sqlparts as S
 from sensor_risk.schemas import READINGS
 from sensor_risk.session import run_folder
 from sensor_risk.sources.files import read_csv, write_csv, write_parquet
@@ -112,3 +113,35 @@ def value_counts(spark: SparkSession, data_dir: str, column: str = "machine_fail
 
 def class_weights(spark: SparkSession, data_dir: str, positive_weight: float = 27.5) -> DataFrame:
     return A.class_weights(prepared_split(spark, data_dir, "train"), positive_weight=positive_weight)
+
+
+# Reference SQL (DuckDB) for the jobs over the raw table.
+SPLIT_SENSOR_DATASET_SQL = f"SELECT *, {S.SPLIT_LABEL} AS split FROM readings"
+
+PREPARE_TRAINING_DATA_SQL = f"""WITH {S.PREPARED}
+SELECT UDI, Air_temperature_K, Process_temperature_K, Rotational_speed_rpm, Torque_Nm, Tool_wear_min,
+       Type_encoded, Machine_failure FROM prepared"""
+
+ENCODE_TYPE_DEFAULT_SQL = """SELECT udi, type,
+       CASE type WHEN 'L' THEN 0 WHEN 'M' THEN 1 WHEN 'H' THEN 2 ELSE 0 END FROM readings"""
+
+DROP_LEAKY_COLUMNS_SQL = """SELECT air_temperature_k, process_temperature_k, rotational_speed_rpm, torque_nm,
+       tool_wear_min, machine_failure, ts FROM readings"""
+
+ROW_COUNT_SQL = "SELECT count(*) FROM readings"
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}', count(*) FILTER (WHERE {f.name} IS NULL"
+    + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "") + ") FROM readings"
+    for f in READINGS.fields)
+
+VALUE_COUNTS_SQL = """SELECT CAST(machine_failure AS VARCHAR) AS value, count(*) AS n FROM readings
+WHERE machine_failure IS NOT NULL GROUP BY 1 ORDER BY n DESC, value"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM readings ORDER BY " + ", ".join(
+    f"{f.name} ASC NULLS FIRST" for f in READINGS.fields) + " LIMIT 5"
+
+CLASS_WEIGHTS_SQL = f"""WITH {S.PREPARED},
+counts AS (SELECT Machine_failure AS label, count(*) AS n FROM prepared WHERE split = 'train' GROUP BY 1)
+SELECT label, n, (SELECT sum(n) FROM counts) / (2.0 * n),
+       CASE WHEN label = 1 THEN 27.5 ELSE 1.0 END FROM counts"""

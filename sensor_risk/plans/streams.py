@@ -11,6 +11,7 @@ from sensor_risk.operators import logs as L
 from sensor_risk.operators import prepare as P
 from sensor_risk.operators import records as R
 from sensor_risk.operators.scoring import score
+from sensor_risk.plans import sqlparts as S
 from sensor_risk.plans.readings import readings
 from sensor_risk.plans.serving import lag_by_window
 from sensor_risk.session import run_folder
@@ -95,3 +96,8 @@ def hourly_failure_forecast(spark: SparkSession, data_dir: str, model=None) -> D
     fails = scored.where(F.col("probability") > 0.5)
     return (fails.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("failures")))
+
+
+HOURLY_FAILURE_FORECAST_SQL = f"""WITH {S.PREPARED}
+SELECT date_trunc('hour', timezone('UTC', ts)), count(*) FROM prepared
+WHERE split = 'stream' AND {S.probability()} > 0.5 GROUP BY 1"""
