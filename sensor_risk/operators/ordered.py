@@ -79,5 +79,5 @@ def running_sums(df: DataFrame, group_cols: list, order_col: str, sum_cols: list
                              .otherwise(F.col(f"_lag_{c}")))
     out = (out.withColumn("prev_order", F.coalesce(F.col("_lag_order"), F.col("_prev_last")))
            .withColumn("next_order", F.coalesce(F.col("_lead_order"), F.col("_next_first"))))
-    drop = [c for c in out.columns if c.startswith("_")]
+    drop = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*drop)

@@ -176,15 +176,20 @@ def holdout_metrics(model, holdout: DataFrame) -> dict:
             "accuracy": table["accuracy"]}
 
 
+def trial_plan(family: str, n_trials: int = 10, seed: int = 42) -> list:
+    """The seeded parameter draws of a family's search, in trial order."""
+    rng = random.Random(f"{family}:{seed}")
+    return [(family, i, sample_params(family, rng)) for i in range(n_trials)]
+
+
+def run_trial(train: DataFrame, valid: DataFrame, family: str, trial: int, params: dict) -> dict:
+    model = fit_family(family, train, valid, params)
+    return {"family": family, "trial": trial, "params": params, **holdout_metrics(model, valid)}
+
+
 def tune(train: DataFrame, valid: DataFrame, family: str, n_trials: int = 10, seed: int = 42) -> list:
     """Seeded random search; each trial records params and holdout metrics."""
-    rng = random.Random(f"{family}:{seed}")
-    trials = []
-    for i in range(n_trials):
-        params = sample_params(family, rng)
-        model = fit_family(family, train, valid, params)
-        trials.append({"family": family, "trial": i, "params": params, **holdout_metrics(model, valid)})
-    return trials
+    return [run_trial(train, valid, f, i, p) for f, i, p in trial_plan(family, n_trials, seed)]
 
 
 def trials_frame(spark: SparkSession, trials: list) -> DataFrame:

@@ -72,11 +72,13 @@ def impurity_importance(spark: SparkSession, data_dir: str, params: dict | None
 
 
 def run_search(train: DataFrame, valid: DataFrame, families=FAMILIES, n_trials: int = 10,
-               seed: int = 42, parallelism: int = 3) -> list:
-    """Search every family; families run concurrently as separate Spark jobs."""
+               seed: int = 42, parallelism: int = 8) -> list:
+    """Seeded search over every family. The draws are made first, in order, so
+    results do not depend on scheduling; the fits then run as concurrent
+    Spark jobs, which keeps the cluster busy while small fits wait on the driver."""
+    plan = [t for fam in families for t in TR.trial_plan(fam, n_trials, seed)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(lambda fam: TR.tune(train, valid, fam, n_trials, seed), families))
-    return [t for part in parts for t in part]
+        return list(pool.map(lambda t: TR.run_trial(train, valid, *t), plan))
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42) -> DataFrame:
