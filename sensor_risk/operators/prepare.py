@@ -57,6 +57,17 @@ def reject_reason(type_col: str = "type", label_col: str | None = "machine_failu
     return reason
 
 
+def accepted_condition(type_col: str = "type", label_col: str | None = "machine_failure") -> Column:
+    """The same rule as ``reject_reason(...) is null``, written as a conjunction
+    so that its null and membership tests reach the Parquet scan."""
+    cond = F.col(type_col).isin("L", "M", "H")
+    for raw in RAW_SENSORS.values():
+        cond = cond & F.col(raw).isNotNull() & ~F.isnan(F.col(raw))
+    if label_col is not None:
+        cond = cond & F.col(label_col).isNotNull()
+    return cond
+
+
 def prepared_columns(label_col: str | None = "machine_failure") -> list:
     cols = [F.col("udi").alias("UDI")]
     for name in FEATURES[:-1]:
@@ -82,8 +93,7 @@ def prepare_training_data(readings: DataFrame) -> DataFrame:
     dropped, so the label cannot leak into the features.
     """
     label = "machine_failure" if "machine_failure" in readings.columns else None
-    return (readings.where(reject_reason(label_col=label).isNull())
-            .select(*prepared_columns(label)))
+    return readings.where(accepted_condition(label_col=label)).select(*prepared_columns(label))
 
 
 def quarantine(readings: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def encode_sensor_messages(spark: SparkSession, data_dir: str, out_dir: str | No
 def hourly_failure_forecast(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """Stream-split readings predicted to fail, per UTC hour of their time."""
     raw = P.readings_in_split(readings(spark, data_dir), "stream")
-    prepared = raw.where(P.reject_reason().isNull()).select(*P.prepared_columns(), "ts")
+    prepared = raw.where(P.accepted_condition()).select(*P.prepared_columns(), "ts")
     scored = score(prepared, model or reference_model())
     fails = scored.where(F.col("probability") > 0.5)
     return (fails.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
