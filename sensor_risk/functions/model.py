@@ -15,8 +15,8 @@ from pyspark.sql import Column, functions as F
 
 from sensor_risk.schemas import FEATURES
 
-# The reference scorecard: weights per feature and the intercept.
-REFERENCE_WEIGHTS = {
+# The standard failure-risk scorecard: weight per feature and the intercept.
+SCORECARD_WEIGHTS = {
     "Air_temperature_K": 0.92,
     "Process_temperature_K": -0.93,
     "Rotational_speed_rpm": -0.014,
@@ -24,13 +24,13 @@ REFERENCE_WEIGHTS = {
     "Tool_wear_min": 0.0165,
     "Type_encoded": -0.15,
 }
-REFERENCE_INTERCEPT = 27.8
+SCORECARD_INTERCEPT = 27.8
 
 
 @dataclass(frozen=True)
 class RiskFormula:
-    weights: dict = field(default_factory=lambda: dict(REFERENCE_WEIGHTS))
-    intercept: float = REFERENCE_INTERCEPT
+    weights: dict = field(default_factory=lambda: dict(SCORECARD_WEIGHTS))
+    intercept: float = SCORECARD_INTERCEPT
     z_places: int | None = 4
 
     def shifted(self, shift: float) -> "RiskFormula":
@@ -50,5 +50,5 @@ class RiskFormula:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(cols)))
 
 
-def reference_model() -> RiskFormula:
+def standard_scorecard() -> RiskFormula:
     return RiskFormula()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensor_risk.functions.model import RiskFormula, reference_model
+from sensor_risk.functions.model import RiskFormula, standard_scorecard
 from sensor_risk.operators import metrics as E
 from sensor_risk.operators import prepare as P
 from sensor_risk.operators.scoring import score_readings as _score_readings
@@ -18,11 +18,11 @@ DEFAULT_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0)
 def score_readings(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """UDI, probability and label for every prepared reading (all splits)."""
     prepared = P.prepare_training_data(readings(spark, data_dir))
-    return _score_readings(prepared, model or reference_model())
+    return _score_readings(prepared, model or standard_scorecard())
 
 
 def scored_test(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    return _score_readings(prepared_split(spark, data_dir, "test"), model or reference_model())
+    return _score_readings(prepared_split(spark, data_dir, "test"), model or standard_scorecard())
 
 
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -99,7 +99,7 @@ def shifted_candidates(prepared: DataFrame, base: RiskFormula, shifts) -> DataFr
 
 def evaluate_candidates(spark: SparkSession, data_dir: str, shifts=DEFAULT_SHIFTS) -> DataFrame:
     """Counts, recall, F1, accuracy and ROC AUC for each shifted candidate."""
-    scored = shifted_candidates(prepared_split(spark, data_dir, "test"), reference_model(), shifts)
+    scored = shifted_candidates(prepared_split(spark, data_dir, "test"), standard_scorecard(), shifts)
     return E.evaluation_table(scored, ["shift"]).select(
         "shift", "tn", "fp", "fn", "tp", "recall", "f1", "accuracy", "roc_auc")
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensor_risk.functions.model import reference_model
+from sensor_risk.functions.model import standard_scorecard
 from sensor_risk.operators import logs as L
 from sensor_risk.operators import prepare as P
 from sensor_risk.operators import records as R
@@ -25,7 +25,7 @@ def score_record_stream(spark: SparkSession, data_dir: str, model=None, work_dir
     """Score every delivered record as a stream; returns the predictions written."""
     work = work_dir or run_folder(spark, "scoring")
     stream = SS.record_stream(spark, table_path(data_dir, "record_batches"))
-    query = SS.start_scoring(stream, model or reference_model(), os.path.join(work, "out"),
+    query = SS.start_scoring(stream, model or standard_scorecard(), os.path.join(work, "out"),
                              os.path.join(work, "checkpoint"))
     SS.await_done(query)
     preds = spark.read.parquet(os.path.join(work, "out", "predictions"))
@@ -37,7 +37,7 @@ def archive_predictions(spark: SparkSession, data_dir: str, model=None, work_dir
     """Archive predictions as dated JSON lines; returns the archive read back."""
     work = work_dir or run_folder(spark, "archive")
     stream = SS.record_stream(spark, table_path(data_dir, "record_batches"))
-    query = SS.start_archive(stream, model or reference_model(), os.path.join(work, "archive"),
+    query = SS.start_archive(stream, model or standard_scorecard(), os.path.join(work, "archive"),
                              os.path.join(work, "checkpoint"), trigger={"availableNow": True})
     SS.await_done(query)
     back = read_archive(spark, os.path.join(work, "archive"))
@@ -92,7 +92,7 @@ def hourly_failure_forecast(spark: SparkSession, data_dir: str, model=None) -> D
     """Stream-split readings predicted to fail, per UTC hour of their time."""
     raw = P.readings_in_split(readings(spark, data_dir), "stream")
     prepared = raw.where(P.accepted_condition()).select(*P.prepared_columns(), "ts")
-    scored = score(prepared, model or reference_model())
+    scored = score(prepared, model or standard_scorecard())
     fails = scored.where(F.col("probability") > 0.5)
     return (fails.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("failures")))
