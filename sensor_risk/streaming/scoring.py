@@ -48,20 +48,21 @@ def scoring_batch_writer(out_dir: str, model, model_version: str = "Production")
     keep = ["request_id", "sequence_number", "invoked_at"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = batch.persist()
+        # decode once per micro-batch; every output below reads the stored rows
+        routed = R.routed_records(batch, keep=["invoked_at"]).persist()
         try:
-            preds = R.score_batches(events, model, keep=keep, model_version=model_version).persist()
+            preds = R.predictions_from_routed(routed, model, keep, model_version).persist()
             folder = f"batch_id={batch_id}"
             preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", folder))
-            R.prediction_message(preds, ["request_id", "sequence_number", "invoked_at"]).write.mode(
-                "overwrite").parquet(os.path.join(out_dir, "log_lines", folder))
+            R.prediction_message(preds, keep).write.mode("overwrite").parquet(
+                os.path.join(out_dir, "log_lines", folder))
             R.keyed_messages(preds).write.mode("overwrite").parquet(os.path.join(out_dir, "messages", folder))
-            R.rejected_records(events).write.mode("overwrite").parquet(
+            R.rejects_from_routed(routed).write.mode("overwrite").parquet(
                 os.path.join(out_dir, "quarantine", folder))
-            R.processed_counts(events).write.mode("overwrite").parquet(os.path.join(out_dir, "counts", folder))
+            R.counts_from_routed(routed).write.mode("overwrite").parquet(os.path.join(out_dir, "counts", folder))
             preds.unpersist()
         finally:
-            events.unpersist()
+            routed.unpersist()
 
     return write
 
