@@ -29,3 +29,15 @@ def test_restart_with_late_lines_matches_batch(spark, sf001, tmp_dir):
     got = SA.run_to_end(stream(), L.throughput, work)
     want = L.throughput(logs)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_scoring_equals_batch_and_restart_adds_nothing(spark, sf001, tmp_dir):
+    from sensor_risk.plans import serving, streams
+    work = os.path.join(tmp_dir, "scoring")
+    first = streams.score_record_stream(spark, sf001, work_dir=work)
+    batch = serving.predictions(spark, sf001)
+    assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
+    again = streams.score_record_stream(spark, sf001, work_dir=work)
+    assert again.count() == first.count()
+    counts = spark.read.parquet(os.path.join(work, "out", "counts"))
+    assert counts.agg(F.sum("processed_count")).first()[0] == batch.count()
