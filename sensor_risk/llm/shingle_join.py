@@ -79,6 +79,21 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64())
 
 
+def _mark(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    return (mixed(names.view(np.uint64) ^ mixed(docs.astype(np.int64).view(np.uint64), 3)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _marks(chosen: DataFrame) -> np.ndarray:
+    """A fixed-size table that tells which (set, doc_id) rows are chosen; a few others match by chance."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total[_mark(batch["set"].to_numpy(), batch["doc_id"].fill_null(-1).to_numpy())] = 1
+        yield counter_blocks(total)
+
+    return sum_blocks(chosen.select("set", "doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
+
+
 def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each (doc_id, text) row.
 
@@ -119,27 +134,31 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     indexed = stored(docs.select(F.col("doc_id").cast("long"), "text")
                      .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
-    rows = indexed.select("set", "size", F.explode("prefix").alias("member"))
+    rows = indexed.select("set", "size", F.explode("prefix").alias("member")).repartition("member")
     groups = rows.groupBy("member").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last")
     shared = stored(rows.join(groups.select("member", "head"), "member").distinct(), "shared")
 
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
 
-    # One document of each set that shares a prefix member, read again for its whole set.
-    wanted = shared.select("set").distinct()
-    chosen = indexed.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    # One document of each set that shares a prefix member is read again for its whole set.
+    chosen = indexed.join(shared.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    marks = spark.sparkContext.broadcast(_marks(chosen))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"]))
-            columns = [sets] + [[prefix(m, levels.value, k, percent) if len(m) else m for m in sets] for k in range(1, ORDERS)]
+            names = np.array([set_id(m) if len(m) else 0 for m in sets], np.int64)
+            docs = batch["doc_id"].fill_null(-1).to_numpy()
+            at = np.flatnonzero(marks.value[_mark(names, docs)] & (names != 0))
+            columns = [[sets[i] for i in at]]
+            columns += [[prefix(m, levels.value, k, percent) for m in columns[0]] for k in range(1, ORDERS)]
             yield pa.RecordBatch.from_arrays(
-                [batch["set"]] + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
-                                                           _signed(np.concatenate([*c, np.zeros(0, np.uint64)]))) for c in columns],
+                [pa.array(names[at])] + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
+                                                                  _signed(np.concatenate([*c, np.zeros(0, np.uint64)]))) for c in columns],
                 ["set", "members", *(f"prefix{k}" for k in range(1, ORDERS))])
 
-    sets = stored(docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["set"]).select("set", "text").mapInArrow(
+    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         whole, "set long, members array<long>, " + ", ".join(f"prefix{k} array<long>" for k in range(1, ORDERS))), "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:

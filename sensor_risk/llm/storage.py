@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from typing import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ def counter_blocks(counts: np.ndarray) -> pa.RecordBatch:
     """A fixed-size array of counters as (block, counters) rows, to be added up by Spark."""
     parts = counts.astype(np.int64).reshape(-1, BLOCK)
     return pa.RecordBatch.from_arrays(
-        [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+        [pa.array(range(len(parts)), pa.int32()), pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary())],
         ["block", "counters"])
 
 
@@ -45,7 +46,7 @@ def sum_blocks(blocks: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for number, counters in zip(batch["block"], batch["counters"]):
                 block = number.as_py()
-                total += np.frombuffer(counters.as_py(), np.int64)
+                total += np.frombuffer(zlib.decompress(counters.as_py()), np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counters"])
 
