@@ -79,19 +79,20 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64())
 
 
-def _mark(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    return (mixed(names.view(np.uint64) ^ mixed(docs.astype(np.int64).view(np.uint64), 3)) % np.uint64(COUNTERS)).astype(np.int64)
+def _mark(docs: pa.Array) -> np.ndarray:
+    return (mixed(docs.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), 3)
+            % np.uint64(COUNTERS)).astype(np.int64)
 
 
 def _marks(chosen: DataFrame) -> np.ndarray:
-    """A fixed-size table that tells which (set, doc_id) rows are chosen; a few others match by chance."""
+    """A fixed-size table that tells which documents are chosen; a few others match by chance."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            total[_mark(batch["set"].to_numpy(), batch["doc_id"].fill_null(-1).to_numpy())] = 1
+            total[_mark(batch["doc_id"])] = 1
         yield counter_blocks(total)
 
-    return sum_blocks(chosen.select("set", "doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
+    return sum_blocks(chosen.select("doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
 
 
 def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -134,45 +135,54 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     indexed = stored(docs.select(F.col("doc_id").cast("long"), "text")
                      .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
-    rows = indexed.select("set", "size", F.explode("prefix").alias("member")).repartition("member")
+    rows = indexed.select("set", F.explode("prefix").alias("member")).repartition("member")
     groups = rows.groupBy("member").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last")
-    shared = stored(rows.join(groups.select("member", "head"), "member").distinct(), "shared")
+    sizes = indexed.where("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
+    shared = stored(rows.join(groups.select("member", "head"), "member").distinct().join(sizes, "set"), "shared")
 
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
 
-    # One document of each set that shares a prefix member is read again for its whole set.
-    chosen = indexed.join(shared.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    marks = spark.sparkContext.broadcast(_marks(chosen))
+    def reread(chosen: DataFrame, orders: list[int], name: str) -> DataFrame:
+        """One document of each chosen (set, doc_id) again: its prefixes under ``orders``, or its whole set for none.
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"]))
-            names = np.array([set_id(m) if len(m) else 0 for m in sets], np.int64)
-            docs = batch["doc_id"].fill_null(-1).to_numpy()
-            at = np.flatnonzero(marks.value[_mark(names, docs)] & (names != 0))
-            columns = [[sets[i] for i in at]]
-            columns += [[prefix(m, levels.value, k, percent) for m in columns[0]] for k in range(1, ORDERS)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[at])] + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
-                                                                  _signed(np.concatenate([*c, np.zeros(0, np.uint64)]))) for c in columns],
-                ["set", "members", *(f"prefix{k}" for k in range(1, ORDERS))])
+        Prefixes are cut to 32 bits each, as they only filter.
+        """
+        marks = spark.sparkContext.broadcast(_marks(chosen))
+
+        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(marks.value[_mark(batch["doc_id"])]))
+                sets = [m for m in shingle_sets(batch["text"]) if len(m)]
+                parts = [[prefix(m, levels.value, k, percent).astype(np.uint32).view(np.int32) for m in sets] for k in orders]
+                lists = parts or [[m.view(np.int64) for m in sets]]
+                kind = np.int32 if parts else np.int64
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([set_id(m) for m in sets], pa.int64())]
+                    + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
+                                                pa.array(np.concatenate([*c, np.zeros(0, kind)]))) for c in lists],
+                    ["set", *(f"part{i}" for i in range(len(lists)))])
+
+        columns = [f"part{i} array<{'int' if orders else 'long'}>" for i in range(max(len(orders), 1))]
+        return stored(docs.select(F.col("doc_id").cast("long"), "text")
+                      .mapInArrow(again, ", ".join(["set long", *columns])), name)
 
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        whole, "set long, members array<long>, " + ", ".join(f"prefix{k} array<long>" for k in range(1, ORDERS))), "sets")
+    filters = reread(shared.select("set", "doc_id").distinct(), list(range(1, ORDERS)), "filters")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that pass the other orders' filters and then the exact comparison."""
-        keys = [f"prefix{k}" for k in range(1, ORDERS)]
-        a = sets.select(F.col("set").alias("a"), *(F.col(k).alias(f"a_{k}") for k in keys))
-        b = sets.select(F.col("set").alias("b"), *(F.col(k).alias(f"b_{k}") for k in keys))
-        both = pairs.join(a, "a").join(b, "b")
-        for k in keys:
-            both = both.where(F.arrays_overlap(f"a_{k}", f"b_{k}"))
-        both = (both.select("a", "b").join(sets.select(F.col("set").alias("a"), F.col("members").alias("x")), "a")
-                .join(sets.select(F.col("set").alias("b"), F.col("members").alias("y")), "b"))
-        common = F.size(F.array_intersect("x", "y"))
-        return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
+        def side(table: DataFrame, name: str) -> DataFrame:
+            return table.select(F.col("set").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in table.columns[1:]))
+
+        both = pairs.join(side(filters, "a"), "a").join(side(filters, "b"), "b")
+        for part in filters.columns[1:]:
+            both = both.where(F.arrays_overlap(f"a_{part}", f"b_{part}"))
+        both = stored(both.select("a", "b").distinct(), "candidates")
+        wanted = both.select(F.col("a").alias("set")).union(both.select("b")).distinct()
+        sets = reread(wanted.join(sizes, "set").select("set", "doc_id"), [], "sets")
+        both = both.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+        common = F.size(F.array_intersect("a_part0", "b_part0"))
+        return both.where(common * 100 >= (F.size("a_part0") + F.size("b_part0") - common) * percent).select("a", "b")
 
     head_size = shared.where("set = head").select("member", F.col("size").alias("head_size"))
     offers = shared.where("set <> head").join(head_size, "member").where(sized("size", "head_size"))
