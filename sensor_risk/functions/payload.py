@@ -33,10 +33,26 @@ def decoded_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def one_json_value(text: Column) -> Column:
+    """The text when it is exactly one JSON value, else null.
+
+    The parser stops after the first value; what follows shows only when the
+    text is put inside a list and inside an object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    alone = (F.size(listed) == 1) & (F.size(held) == 1) & F.map_contains_key(held, F.lit("v"))
+    return F.when(F.coalesce(alone, F.lit(False)), text)
+
+
+def trimmed(text: Column) -> Column:
+    """Without the white space that JSON allows around a value."""
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def object_map(text: Column) -> Column:
     """The payload as map<string,string> when it is a JSON object, else null."""
-    starts_object = F.ltrim(text).startswith("{")
-    return F.when(starts_object, F.from_json(text, "map<string,string>", JSON_OPTIONS))
+    return F.when(trimmed(text).startswith("{"), F.from_json(trimmed(text), "map<string,string>", JSON_OPTIONS))
 
 
 def parsed_variant(text: Column, obj: Column) -> Column:
@@ -47,8 +63,7 @@ def parsed_variant(text: Column, obj: Column) -> Column:
 def json_kind(text: Column, obj: Column, variant: Column) -> Column:
     """object, array, string, number, boolean or null; null when not JSON."""
     schema = F.schema_of_variant(variant)
-    trimmed = F.trim(text)
-    array_text = F.when(trimmed.startswith("["), F.from_json(text, "array<string>", JSON_OPTIONS))
+    array_text = F.when(trimmed(text).startswith("["), F.from_json(text, "array<string>", JSON_OPTIONS))
     return (F.when(obj.isNotNull(), F.lit("object"))
             .when(variant.isNotNull(),
                   F.when(schema.startswith("OBJECT"), F.lit("object"))
@@ -58,7 +73,7 @@ def json_kind(text: Column, obj: Column, variant: Column) -> Column:
                   .when(schema == "VOID", F.lit("null"))
                   .otherwise(F.lit("number")))
             .when(array_text.isNotNull(), F.lit("array"))
-            .when(trimmed.isin(*NON_FINITE_TOKENS), F.lit("number")))
+            .when(trimmed(text).isin(*NON_FINITE_TOKENS), F.lit("number")))
 
 
 def is_empty_value(text: Column, kind: Column, obj: Column, variant: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sensor_risk.functions.payload import one_json_value
+
 PREDICTION_MARK = "PREDICTION:"
 PREDICTION_PREFIX = "PREDICTION: "
 PREDICTION_SCHEMA = ("input_id string, prediction int, probability double, "
@@ -35,7 +37,8 @@ def parse_prediction_log(logs: DataFrame, keep: list | None = None) -> DataFrame
     keep = keep if keep is not None else ["event_id", "ts"]
     lines = logs.where(is_prediction_line(F.col("message")))
     with_payload = lines.select(*keep, prediction_payload(F.col("message")).alias("_payload"))
-    parsed = with_payload.where(F.json_object_keys("_payload").isNotNull()).select(
+    whole = F.json_object_keys("_payload").isNotNull() & one_json_value(F.col("_payload")).isNotNull()
+    parsed = with_payload.where(whole).select(
         *keep, F.from_json("_payload", PREDICTION_SCHEMA, JSON_OPTIONS).alias("_p"))
     return parsed.select(*keep, "_p.input_id", "_p.prediction", "_p.probability",
                          "_p.status", "_p.model_version")

@@ -26,10 +26,12 @@ def best_trials(runs: DataFrame) -> DataFrame:
     ties by earlier start, then run_id.
     """
     family = ["experiment_id", "model_family"]
-    ordered = Window.partitionBy(*family).orderBy("start_time", F.col("nested").cast("int"), "run_id")
-    following = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the newest run back, so that the frame only ever grows.
+    newest_first = Window.partitionBy(*family).orderBy(
+        F.desc("start_time"), F.desc(F.col("nested").cast("int")), F.desc("run_id"))
+    following = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     final_id = F.when(~F.col("nested"), F.col("run_id"))
-    owned = runs.withColumn("_final", F.first(final_id, ignorenulls=True).over(following))
+    owned = runs.withColumn("_final", F.last(final_id, ignorenulls=True).over(following))
     trials = owned.where(F.col("nested") & (F.col("status") == "FINISHED")
                          & F.col("test_roc_auc").isNotNull() & F.col("_final").isNotNull())
     pick = Window.partitionBy("_final").orderBy(F.desc("test_roc_auc"), F.asc("start_time"), F.asc("run_id"))

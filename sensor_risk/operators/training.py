@@ -136,8 +136,8 @@ def forest_estimator(params: dict):
 
 
 def train_random_forest(train: DataFrame, params: dict | None = None) -> PipelineModel:
-    """Class-balanced forest with seed 42 (input partitioning fixed for repeatability)."""
-    weighted = with_balanced_weight(train).repartition(8, "UDI").sortWithinPartitions("UDI")
+    """Class-balanced forest with seed 42; rows are dealt and sorted by id for repeatability."""
+    weighted = with_balanced_weight(train).repartition("UDI").sortWithinPartitions("UDI")
     return Pipeline(stages=[assembler(), forest_estimator(params or {})]).fit(weighted)
 
 
@@ -148,11 +148,9 @@ def sample_params(family: str, rng: random.Random) -> dict:
     if family == "LogReg":
         return {"C": loguniform(-4, 2), "solver": rng.choice(["liblinear", "lbfgs"])}
     if family == "XGBoost":
-        return {"max_depth": rng.randint(4, 20), "learning_rate": loguniform(-3, 0),
-                "reg_alpha": loguniform(-5, -1), "reg_lambda": loguniform(-6, -1),
-                "min_child_weight": loguniform(-1, 3), "seed": 42}
+        return {"max_depth": rng.randint(4, 20), "learning_rate": loguniform(-3, 0), "seed": 42}
     if family == "RandomForest":
-        return {"n_estimators": rng.randrange(50, 501, 10), "max_depth": rng.randint(5, 50),
+        return {"n_estimators": rng.randrange(50, 501, 10), "max_depth": rng.randint(5, MAX_TREE_DEPTH),
                 "min_samples_split": rng.randint(2, 20), "min_samples_leaf": rng.randint(1, 10),
                 "criterion": rng.choice(["gini", "entropy"])}
     raise ValueError(f"unknown model family {family!r}")

@@ -12,7 +12,7 @@ from sensor_risk.plans import sqlparts as S
 from sensor_risk.schemas import READINGS
 from sensor_risk.session import run_folder
 from sensor_risk.sources.files import read_csv, write_csv, write_parquet
-from sensor_risk.sources.tables import read_table
+from sensor_risk.sources.tables import read_table, table_path
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,10 @@ def split_sensor_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_split_sets(spark, paths)
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.prepare_training_data(readings(spark, data_dir))
-
-
-def prepare_and_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str) -> DataFrame:
-    """Accepted rows; rejected ones are written to ``quarantine_dir`` with udi and reason."""
+def prepare_training_data(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Accepted rows; rejected ones are written to a quarantine with udi and reason."""
     raw = readings(spark, data_dir)
-    write_parquet(P.quarantine(raw), quarantine_dir)
+    write_parquet(P.quarantine(raw), quarantine_dir or run_folder(spark, "quarantine"))
     return P.prepare_training_data(raw)
 
 
@@ -104,7 +100,8 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.column_types(spark, readings(spark, data_dir))
+    """Types as the table's own files state them."""
+    return A.column_types(spark, spark.read.parquet(table_path(data_dir, "readings")))
 
 
 def value_counts(spark: SparkSession, data_dir: str, column: str = "machine_failure") -> DataFrame:

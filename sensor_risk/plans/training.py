@@ -118,6 +118,16 @@ def _typed(family: str, params: dict) -> dict:
     return out
 
 
+def incumbent_recall(source: str, test: DataFrame) -> float:
+    """Recall of the model in production. One that cannot be loaded stops the job:
+    a challenger must not win because its rival is out of reach."""
+    try:
+        model = PipelineModel.load(source)
+    except Exception as error:
+        raise RuntimeError(f"the production model at {source!r} cannot be loaded") from error
+    return TR.holdout_metrics(model, test)["recall"]
+
+
 def train_and_promote(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42,
                       model_dir: str | None = None) -> DataFrame:
     """Weekly job: tune the three families, refit each with its best trial,
@@ -141,11 +151,7 @@ def train_and_promote(spark: SparkSession, data_dir: str, n_trials: int = 10, se
     incumbent = G.production_version(versions, MODEL_NAME).collect()
     inc_recall = F.lit(None).cast("double")
     if incumbent:
-        try:
-            inc_model = PipelineModel.load(incumbent[0]["source"])
-            inc_recall = F.lit(TR.holdout_metrics(inc_model, test)["recall"])
-        except Exception:
-            inc_recall = F.lit(None).cast("double")
+        inc_recall = F.lit(incumbent_recall(incumbent[0]["source"], test))
     recalls_row = spark.range(1).select(F.lit(best["recall"]).alias("challenger_recall"),
                                         inc_recall.alias("incumbent_recall"))
     decision = G.promotion_decision(recalls_row, versions, MODEL_NAME)

@@ -12,15 +12,19 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
+    "escape": '"',
 }
+# A null is written as nothing and an empty text as a pair of quotes. For
+# reading, nulls get a name that no text has, or both would look alike. A
+# quoted text may run over several lines.
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00null", "emptyValue": "", "multiLine": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header; an explicit schema unless none is given (then inferred)."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -50,4 +54,4 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column, replacing an earlier run."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
