@@ -22,6 +22,7 @@ from sensor_risk.llm.recent import Recent
 from sensor_risk.llm.storage import BLOCK, counter_blocks, sum_blocks
 
 BLOCK_IDS = 1 << 20
+STOPS = b".,;:!?*#$%&|()\"<>-"
 BLOCKS = ("shard int, position long, doc_ids array<long>, lengths array<int>, control binary, data binary")
 
 # For each control byte: which of the 4 x 4 bytes of its ranks are stored.
@@ -49,7 +50,7 @@ class WordEncoder:
 
     The vocabulary must ignore white space and A-Z case and keep letters apart
     from other characters. So a plain word is looked up in lower case without
-    the stops that follow it, and many new ones are encoded as one text.
+    the marks that follow it, and many new ones are encoded as one text.
     """
 
     def __init__(self, path: str):
@@ -85,7 +86,7 @@ class WordEncoder:
         except KeyError:
             parts = {}
             for word in self.known.absent(words):
-                stem = word.rstrip(b".,")
+                stem = word.rstrip(STOPS)
                 parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word,)
             self._learn([p for own in parts.values() for p in own if p])
             for word, own in parts.items():
