@@ -104,7 +104,7 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     are in one component.
 
     Documents of equal sets are handled as one set. Each shared prefix member
-    first offers its smallest set to all its others; sets that this does not
+    first offers one of its sets to all its others; sets that this does not
     bring together are then compared with one another, so that large groups of
     near copies cost about as many comparisons as they have documents and no
     link between two components is missed.
@@ -136,9 +136,15 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     indexed = stored(docs.select(F.col("doc_id").cast("long"), "text")
                      .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
     rows = indexed.select("set", F.explode("prefix").alias("member")).repartition("member")
-    groups = rows.groupBy("member").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last")
+    groups = rows.groupBy("member").agg(F.min("set").alias("least"), F.max("set").alias("last")).where("least < last")
     sizes = indexed.where("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
-    shared = stored(rows.join(groups.select("member", "head"), "member").distinct().join(sizes, "set"), "shared")
+    shared = stored(rows.join(groups.select("member"), "member").distinct().join(sizes, "set"), "shared")
+    # The head of a member is its set with the most shared members: copies that
+    # were changed in different places resemble their original most.
+    degree = shared.groupBy("set").agg(F.count("*").alias("degree"))
+    heads = shared.select("set", "member").join(degree, "set").groupBy("member").agg(
+        F.max(F.struct("degree", "set"))["set"].alias("head"))
+    shared = stored(shared.join(heads, "member"), "heads")
 
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
