@@ -11,7 +11,8 @@ import math
 import random
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -102,13 +103,21 @@ def best_round(losses: list, patience: int = 10) -> int:
     return best_i + 1
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` rounds; later rounds never change earlier trees."""
+    fitted, jvm = model._java_obj, SparkSession.active().sparkContext._jvm
+    kept = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        model.uid, fitted.trees()[:rounds], fitted.treeWeights()[:rounds], model.numFeatures, model.numClasses)
+    return model._copyValues(GBTClassificationModel(kept))
+
+
 def train_boosted_trees(train: DataFrame, valid: DataFrame | None = None, params: dict | None = None,
                         max_iter: int = 100, patience: int = 10,
                         positive_weight: float = POSITIVE_WEIGHT) -> PipelineModel:
     """Logistic boosting with positives weighted 27.5, early stopping on ``valid``.
 
     The validation loss after every round is computed once, distributed, by
-    ``evaluateEachIteration``; the model is refit at the best round.
+    ``evaluateEachIteration``; the model keeps its trees up to the best round.
     """
     params = params or {}
     weighted = with_boosting_weight(train, positive_weight)
@@ -118,10 +127,7 @@ def train_boosted_trees(train: DataFrame, valid: DataFrame | None = None, params
         return model
     gbt = model.stages[-1]
     losses = gbt.evaluateEachIteration(model.stages[0].transform(with_boosting_weight(valid, positive_weight)))
-    rounds = best_round(list(losses), patience)
-    if rounds >= gbt.getNumTrees:
-        return model
-    return Pipeline(stages=[assembler(), boosted_estimator(params, rounds)]).fit(weighted)
+    return PipelineModel(stages=[model.stages[0], first_rounds(gbt, best_round(list(losses), patience))])
 
 
 def forest_estimator(params: dict):
@@ -132,7 +138,9 @@ def forest_estimator(params: dict):
         numTrees=int(params.get("n_estimators", 100)),
         maxDepth=min(int(params.get("max_depth", 10)), MAX_TREE_DEPTH),
         minInstancesPerNode=max(leaf, math.ceil(split / 2)),
-        impurity=str(params.get("criterion", "gini")), maxBins=64, seed=42)
+        impurity=str(params.get("criterion", "gini")), maxBins=64, seed=42,
+        # Deep forests are large: rows remember their node instead of every task being sent all trees.
+        cacheNodeIds=True)
 
 
 def train_random_forest(train: DataFrame, params: dict | None = None) -> PipelineModel:

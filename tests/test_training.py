@@ -59,3 +59,16 @@ def test_best_round_patience():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 3.01, 3.3, 3.2, 3.1, 3.0, 2.9]
     assert TR.best_round(losses, patience=10) == 13
     assert TR.best_round([3, 2, 2.5, 2.6, 2.7], patience=3) == 2
+
+
+def test_cut_boosting_equals_a_shorter_fit(spark, sf0001, tmp_dir):
+    train = TR.assembler().transform(TR.with_boosting_weight(prepared_split(spark, sf0001, "train"))).persist()
+    params = {"max_depth": 3, "learning_rate": 0.3}
+    cut = TR.first_rounds(TR.boosted_estimator(params, 6).fit(train), 4)
+    short = TR.boosted_estimator(params, 4).fit(train)
+    cut.save(tmp_dir + "/cut")
+    scores = [[r.probability for r in m.transform(train).orderBy("UDI", "features").collect()]
+              for m in (cut, short, type(cut).load(tmp_dir + "/cut"))]
+    train.unpersist()
+    assert cut.getNumTrees == 4
+    assert scores[0] == scores[1] == scores[2]
