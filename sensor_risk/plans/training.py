@@ -87,19 +87,20 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 10,
     return TR.trials_frame(spark, run_search(train, test, FAMILIES, n_trials, seed))
 
 
+def latest_params(best: DataFrame) -> dict:
+    """Params of each family's newest final run that has a best trial; one row per family reaches the driver."""
+    newest = (best.where(F.col("trial_run_id").isNotNull()).groupBy("model_family")
+              .agg(F.max_by("params", F.struct("start_time", "final_run_id")).alias("params")))
+    return {row["model_family"]: {p["key"]: p["value"] for p in row["params"]} for row in newest.collect()}
+
+
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each family with the params of its best recorded trial (by test ROC AUC)
     and report test recall of the refit."""
     train, test = splits(spark, data_dir)
     best = G.best_trials(read_table(spark, data_dir, "tuning_runs"))
-    latest = (best.where(F.col("trial_run_id").isNotNull())
-              .join(read_table(spark, data_dir, "tuning_runs").select(
-                  F.col("run_id").alias("final_run_id"), "start_time"), "final_run_id")
-              .orderBy(F.desc("start_time")))
-    chosen = {}
-    for row in latest.collect():
-        if row["model_family"] not in chosen:
-            chosen[row["model_family"]] = {p["key"]: p["value"] for p in row["params"]}
+    finals = read_table(spark, data_dir, "tuning_runs").select(F.col("run_id").alias("final_run_id"), "start_time")
+    chosen = latest_params(best.join(finals, "final_run_id"))
     rows = []
     for family in FAMILIES:
         params = chosen.get(family)

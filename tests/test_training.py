@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from sensor_risk.operators import training as TR
 from sensor_risk.operators.scoring import score
+from sensor_risk.plans import training
 from sensor_risk.plans.readings import prepared_split
 from sensor_risk.schemas import FEATURES
 
@@ -72,3 +73,11 @@ def test_cut_boosting_equals_a_shorter_fit(spark, sf0001, tmp_dir):
     train.unpersist()
     assert cut.getNumTrees == 4
     assert scores[0] == scores[1] == scores[2]
+
+
+def test_latest_params_come_from_the_newest_final_run(spark):
+    rows = [("f1", "LogReg", "t1", 1, [("C", "1")]), ("f2", "LogReg", "t2", 3, [("C", "2")]),
+            ("f3", "LogReg", None, 9, None), ("f4", "XGBoost", "t4", 2, [("max_depth", "5")])]
+    best = spark.createDataFrame(rows, "final_run_id string, model_family string, trial_run_id string, start_time long, "
+                                       "params array<struct<key string, value string>>")
+    assert training.latest_params(best) == {"LogReg": {"C": "2"}, "XGBoost": {"max_depth": "5"}}
