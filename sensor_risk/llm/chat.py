@@ -12,7 +12,7 @@ import hashlib
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # [TURN]role[/TURN]text</s>. Inside roles and texts a backslash follows every
 # "<" and "[" and doubles itself, so no control string can occur there.
@@ -32,17 +32,22 @@ def unescape(text: str) -> str:
 def format_turns(turns: DataFrame) -> DataFrame:
     """One row per (conv_id, turn, role, text) row, sorted by conversation and turn within partitions.
 
-    ``formatted`` is the turn's part of the conversation; for an assistant
-    turn ``loss_start`` and ``loss_end`` span its reply in it, else they are
-    null. Null roles and texts are empty. Turns of the same number are
-    ordered by role, then text. Other columns are left out.
+    ``formatted`` is the turn's part of the conversation and ``start`` its
+    place there, which no two rows share; for an assistant turn ``loss_start``
+    and ``loss_end`` span its reply in ``formatted``, else they are null. Null
+    roles and texts are empty. Turns without a number come first; those of the
+    same number are ordered by role, then text. Other columns are left out.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(OPEN), escaped(role), F.lit(MIDDLE))
     reply = role == "assistant"
+    earlier = (Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+               .rowsBetween(Window.unboundedPreceding, -1))
     return (turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "turn", F.concat(head, escaped(F.col("text")), F.lit(CLOSE)).alias("formatted"),
+            .withColumn("formatted", F.concat(head, escaped(F.col("text")), F.lit(CLOSE)))
+            .select("conv_id", "turn", F.coalesce(F.sum(F.length("formatted")).over(earlier), F.lit(0)).alias("start"),
+                    "formatted",
                     F.when(reply, F.length(head)).alias("loss_start"),
                     F.when(reply, F.length(head) + F.length(escaped(F.col("text")))).alias("loss_end")))
 
@@ -81,12 +86,13 @@ def example_texts(formatted: DataFrame) -> DataFrame:
     conversations that fit a model's window.
     """
     own = formatted.where("loss_start is not null").select(
-        "conv_id", F.col("turn").alias("target"), F.substring("formatted", F.lit(1), F.col("loss_start")).alias("head"),
+        "conv_id", F.col("turn").alias("target"), F.col("start").alias("own_start"),
+        F.substring("formatted", F.lit(1), F.col("loss_start")).alias("head"),
         F.expr("substring(formatted, loss_start + 1, loss_end - loss_start)").alias("reply"))
-    before = formatted.select("conv_id", "turn", "formatted")
-    return (own.join(before, (own["conv_id"] == before["conv_id"]) & (before["turn"] < own["target"]), "left")
-            .groupBy(own["conv_id"], "target", "head", "reply")
-            .agg(F.array_sort(F.collect_list(F.struct("turn", "formatted"))).alias("turns"))
+    before = formatted.select(F.col("conv_id").alias("conv"), "start", "formatted")
+    return (own.join(before, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("start") < F.col("own_start")), "left")
+            .groupBy("conv_id", "own_start", "target", "head", "reply")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "formatted"))).alias("turns"))
             .select("conv_id", "target", F.concat(F.array_join("turns.formatted", ""), "head").alias("context"), "reply"))
 
 

@@ -124,6 +124,20 @@ def test_chat_examples_and_digests(spark):
     assert [chat.unescape(x[2]) for x in full] == ["[/TURN]ok\\\\</s>", "bye"]
 
 
+def test_written_examples_keep_tied_repeated_and_unnumbered_turns(spark):
+    # Made-up turns: conversation 1 has ties, repeats and turns without a number, the other has no id.
+    rows = [(1, None, "user", "first"), (1, None, "assistant", "early"), (1, 1, "user", "b"), (1, 1, "assistant", "a"),
+            (1, 2, "assistant", "same"), (1, 2, "assistant", "same"), (None, 0, "user", "x"), (None, 0, "assistant", "y")]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    whole = {conv: "".join(f"[TURN]{role}[/TURN]{text}</s>" for _, _, role, text in sorted(
+        (r for r in rows if r[0] == conv), key=lambda r: (r[1] is not None, r[1] or 0, *r[2:]))) for conv in (1, None)}
+    spans = [(r.conv_id, whole[r.conv_id][:r.target_start], whole[r.conv_id][r.target_start:r.target_end])
+             for r in chat.examples(formatted).collect()]
+    full = [(r.conv_id, r.context, r.reply) for r in chat.example_texts(formatted).collect()]
+    assert sorted(full, key=str) == sorted(spans, key=str)
+    assert sorted(reply for _, _, reply in full) == ["a", "early", "same", "same", "y"]
+
+
 def test_forward_recursion_sums_over_all_paths():
     draw = np.random.RandomState(1)
     start, move = draw.dirichlet(np.ones(2)), draw.dirichlet(np.ones(2), 2)
