@@ -55,28 +55,11 @@ def format_turns(turns: DataFrame) -> DataFrame:
 def examples(formatted: DataFrame) -> DataFrame:
     """One row per assistant turn: the conversation's text runs from 0 to ``target_end``,
     of which everything before ``target_start`` is context.
-
-    ``formatted`` must keep the partitions and order of ``format_turns``.
     """
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversation, position, number = None, 0, 0
-        for batch in batches:
-            rows = []
-            for conv, text, start, end in zip(*(batch[c].to_pylist() for c in
-                                                ("conv_id", "formatted", "loss_start", "loss_end"))):
-                if conv != conversation:
-                    conversation, position, number = conv, 0, 0
-                if start is not None:
-                    rows.append({"conv_id": conv, "example": number, "target_start": position + start,
-                                 "target_end": position + end})
-                    number += 1
-                position += len(text)
-            yield pa.RecordBatch.from_pylist(rows, EXAMPLE)
-
-    return formatted.mapInArrow(expand, "conv_id long, example long, target_start long, target_end long")
-
-
-EXAMPLE = pa.schema([(name, pa.int64()) for name in ("conv_id", "example", "target_start", "target_end")])
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("start")) - 1
+    return formatted.where("loss_start is not null").select(
+        "conv_id", number.cast("long").alias("example"), (F.col("start") + F.col("loss_start")).alias("target_start"),
+        (F.col("start") + F.col("loss_end")).alias("target_end"))
 
 
 def example_texts(formatted: DataFrame) -> DataFrame:
@@ -103,11 +86,20 @@ SUMMARY_ARROW = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("t
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Parse formatted conversations again and give digests of their turns and of the trainable text.
+    """Parse formatted conversations again and give digests of their turns and of their examples' targets.
 
     Turns stream through, so a conversation of any length takes little memory.
-    ``formatted`` must keep the partitions and order of ``format_turns``.
     """
+    # Sorted by place, a target comes right after the turn that it lies in.
+    both = formatted.select("conv_id", "start", "formatted", F.lit(None).cast("long").alias("end")).unionByName(
+        examples(formatted).select("conv_id", F.col("target_start").alias("start"),
+                                   F.lit(None).cast("string").alias("formatted"), F.col("target_end").alias("end")))
+    target = F.lead(F.when(F.col("end").isNotNull(), F.struct("start", "end"))).over(
+        Window.partitionBy("conv_id").orderBy("start"))
+    turns = both.withColumn("target", target).where("formatted is not null").select(
+        "conv_id", "formatted", (F.col("target.start") - F.col("start")).alias("target_start"),
+        (F.col("target.end") - F.col("start")).alias("target_end"))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, done = None, []
 
@@ -117,7 +109,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             for conv, text, start, end in zip(*(batch[c].to_pylist() for c in
-                                                ("conv_id", "formatted", "loss_start", "loss_end"))):
+                                                ("conv_id", "formatted", "target_start", "target_end"))):
                 if current is None or conv != current[0]:
                     if current is not None:
                         finish()
@@ -136,4 +128,4 @@ def read_back(formatted: DataFrame) -> DataFrame:
             finish()
             yield pa.RecordBatch.from_pylist(done, SUMMARY_ARROW)
 
-    return formatted.mapInArrow(summarise, SUMMARY)
+    return turns.mapInArrow(summarise, SUMMARY)

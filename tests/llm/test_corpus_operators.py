@@ -124,6 +124,16 @@ def test_chat_examples_and_digests(spark):
     assert [chat.unescape(x[2]) for x in full] == ["[/TURN]ok\\\\</s>", "bye"]
 
 
+def test_trainable_text_is_that_of_the_examples(spark, monkeypatch):
+    # Made-up turns.
+    rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "one"), (1, 2, "assistant", "three")]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    every = chat.examples
+    monkeypatch.setattr(chat, "examples", lambda turns: every(turns).where("example = 1"))
+    got = chat.read_back(formatted).first()
+    assert (got.n_turns, got.loss_chars, got.loss_sha256) == (3, 5, hashlib.sha256(b"three").hexdigest())
+
+
 def test_written_examples_keep_tied_repeated_and_unnumbered_turns(spark):
     # Made-up turns: conversation 1 has ties, repeats and turns without a number, the other has no id.
     rows = [(1, None, "user", "first"), (1, None, "assistant", "early"), (1, 1, "user", "b"), (1, 1, "assistant", "a"),
