@@ -19,9 +19,12 @@ from sensor_risk.llm.words import Chunk, mixed, per_text, span_hashes, split_wor
 # Largest share of a text's word characters that may lie inside repeats, by
 # n-gram length: all copies of the most frequent n-gram, and all n-grams that
 # occur twice or more. A short sound text often repeats one line, which covers
-# up to a seventh of it, so the limits stay above that.
+# up to a seventh of it, so the limits for short n-grams stay above that. Long
+# ones have lower limits, for which one line that occurs twice does not count.
 TOP_NGRAM_SHARE = {2: 0.20, 3: 0.18, 4: 0.16}
-REPEATED_NGRAM_SHARE = {5: 0.20, 7: 0.20, 10: 0.20}
+REPEATED_NGRAM_SHARE = {5: 0.20, 7: 0.13, 10: 0.10}
+SPARED_LINE_FROM = 7
+SPARED_LINE_WORDS = 30
 REPEATED_LINE_CHAR_SHARE = 0.20
 
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -50,6 +53,16 @@ def covered(at: np.ndarray, n: int, count: int) -> np.ndarray:
     return np.cumsum(marks[:-1], dtype=np.int32) > 0
 
 
+def _words_of(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of the words that begin at ``words`` lie in one of the lines, of those with at most SPARED_LINE_WORDS."""
+    first, last = np.searchsorted(words, start), np.searchsorted(words, end)
+    short = last - first <= SPARED_LINE_WORDS
+    marks = np.zeros(len(words) + 1, np.int64)
+    np.add.at(marks, first[short], 1)
+    np.add.at(marks, last[short], -1)
+    return np.cumsum(marks[:-1]) > 0
+
+
 def _shares(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
@@ -78,6 +91,9 @@ def repetition_of(chunk: Chunk) -> dict[str, np.ndarray]:
     again[start] = False
     again = order[again]
     n_dup_lines = np.bincount(line_text[again], minlength=texts)
+    twice = order[np.repeat(size == 2, size)]
+    twice = twice[n_dup_lines[line_text[twice]] == 1]
+    spared = _words_of(words.start, line_start[twice], line_end[twice])
     dup_line_chars = np.bincount(line_text[again], points[line_end[again]] - points[line_start[again]], texts)
     n_lines = np.bincount(line_text, minlength=texts)
     line_chars = np.bincount(line_text, points[line_end] - points[line_start], texts)
@@ -111,8 +127,10 @@ def repetition_of(chunk: Chunk) -> dict[str, np.ndarray]:
         if n == 5:
             n_repeat_words = per_text(cover, words.first)
         share = _shares(per_text(chars * cover, words.first), word_chars)
-        failed |= share > limit
         inside = np.maximum(inside, share)
+        if n >= SPARED_LINE_FROM:
+            share = _shares(per_text(chars * (cover & ~spared), words.first), word_chars)
+        failed |= share > limit
 
     line_share, line_char_share = _shares(n_dup_lines, n_lines), _shares(dup_line_chars, line_chars)
     failed |= line_char_share > REPEATED_LINE_CHAR_SHARE

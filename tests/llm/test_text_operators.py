@@ -93,6 +93,19 @@ def test_repetition_equals_plain_counting(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_long_repeats_fail_below_the_limit_of_short_ones(spark):
+    # Made-up words: runs that occur twice amid other words, and a line that does.
+    def text(run, others, mark=" "):
+        other = [f"w{i:03}" for i in range(others)]
+        again = " ".join(f"r{i:03}" for i in range(run))
+        return mark.join([again, " ".join(other), again]) if mark == "\n" else " ".join([*other[:9], again, *other[9:-9], again, *other[-9:]])
+
+    cases = [(text(8, 90), False), (text(11, 160), False), (text(8, 160), True), (text(8, 90, "\n"), True), (text(11, 160, "\n"), True)]
+    got = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "id long, text string").select("id", repetition("text").alias("r"))
+    rows = got.select("id", "r.*").orderBy("id").collect()
+    assert [r.kept for r in rows] == [kept for _, kept in cases] and max(r.repeated_ngram_share for r in rows) < 0.2
+
+
 def test_boosted_trees_learn_a_rule_and_accept_one_class():
     rows = np.random.RandomState(1).uniform(size=(2000, 3))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 2] > 0.3)).astype(float)
