@@ -216,10 +216,16 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Keep the document of the smallest doc_id of each component, columns unchanged.
+    """Keep the row of the smallest doc_id of each component, columns unchanged.
 
-    Of repeated rows of one doc_id one stays; rows without a doc_id stay.
+    Rows are told apart by numbers of their own, so different texts of one
+    doc_id all stay, and of near copies without a doc_id one does. A row
+    without a doc_id stays only where no row of its component has one.
     """
-    kept = similar_components(docs, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-            .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    found = similar_components(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), percent)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    kept = (found.select(F.col("doc_id").alias("row"), "component_id")
+            .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+            .groupBy("component_id").agg(first.alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -61,6 +61,17 @@ def test_shingle_components_equal_brute_force(spark):
     assert shingle_join.similar_components(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_judges_rows_and_not_ids(spark):
+    # Made-up texts: two different ones share an id, and copies come without one.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, a), (2, b), (2, a), (2, c), (3, b), (None, c), (None, "x y z"), (None, "x y z"), (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = shingle_join.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, a), (2, b), (2, c), (None, "x y z"), (None, None), (4, "")], key=str)
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.RandomState(3)
     rows = [(i, draw.standard_normal(16).tolist(), i % 2) for i in range(900)]
