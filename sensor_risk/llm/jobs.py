@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensor_risk.llm import hidden_markov, id_files, mixture, pieces, quality, shingle_join, token_counts, vectors
+from sensor_risk.llm import (clusters, codes, hidden_markov, id_files, mixture, pieces, quality, repeats, shingle_join,
+                             token_counts, vectors)
 from sensor_risk.llm.repetition import repetition
 from sensor_risk.llm.storage import id_remainder, read, stored
 from sensor_risk.session import run_folder
@@ -89,3 +91,26 @@ def document_id_files(spark: SparkSession, data_dir: str, tokenizer_path: str |
 def similar_documents(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """Component of every document among those whose five-word shingles are mostly the same."""
     return shingle_join.similar_components(read(spark, data_dir, "documents"), percent)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code of every embedding, with its error, its label's, and a digest of the codebooks."""
+    found, books = codes.codes(read(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("code", lambda i: F.lpad(F.hex(i), 2, "0")), ""))
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """What is left of every document once strings that an earlier one holds are cut out."""
+    return repeats.without_repeats(read(spark, data_dir, "documents"), length).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with its distance, the inertia and a digest of the centroid."""
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary")
+    return clusters.clusters(read(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
