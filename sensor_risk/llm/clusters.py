@@ -52,12 +52,12 @@ def clusters(vectors: DataFrame, count: int = 8, rounds: int = 10, scale: int =
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            away = np.sqrt(N.squares(N.matrix(batch["whole"]), pivots).astype(float))
+            away = np.sqrt(N.squares(N.checked(N.matrix(batch["whole"])), pivots).astype(float))
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["whole"], pa.array(away.tolist(), pa.list_(pa.float64()))],
                                              ["vec_id", "whole", "away"])
 
     rows = stored(whole.withColumn("vec_id", F.col("vec_id").cast("long")).mapInArrow(
-        measure, "vec_id long, whole array<int>, away array<double>"), "pivot-distances")
+        measure, "vec_id long, whole array<long>, away array<double>"), "pivot-distances")
 
     def assigned(batch: pa.RecordBatch, centroids: np.ndarray) -> tuple:
         whole = N.matrix(batch["whole"])

@@ -54,13 +54,13 @@ def codes(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = np.split(N.matrix(batch["whole"]), parts, axis=1)
+            cut = np.split(N.checked(N.matrix(batch["whole"])), parts, axis=1)
             away = np.sqrt(np.hstack([N.squares(part, pivot) for part, pivot in zip(cut, pivots)]).astype(float))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("vec_id", "label", "whole")), pa.array(away.tolist(), pa.list_(pa.float64()))],
                                              ["vec_id", "label", "whole", "away"])
 
     kind = whole.schema["label"].dataType.simpleString()
-    rows = stored(whole.mapInArrow(measure, f"vec_id long, label {kind}, whole array<int>, away array<double>"), "pivot-distances")
+    rows = stored(whole.mapInArrow(measure, f"vec_id long, label {kind}, whole array<long>, away array<double>"), "pivot-distances")
     ends = np.cumsum([len(pivot) for pivot in pivots])[:-1]
 
     def assigned(batch: pa.RecordBatch, books: np.ndarray) -> list:

@@ -18,15 +18,19 @@ def whole_vectors(vectors: DataFrame, scale: int, *others: Column) -> DataFrame:
     """``others`` and ``whole``: floor(scale * component) of every vector without null, NaN or infinite components."""
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    far = F.exists(whole, lambda x: (x > LARGEST) | (x < -LARGEST))
-    checked = F.when(far, F.raise_error(F.lit(f"a vector component times {scale} is beyond {LARGEST}"))).otherwise(whole)
-    return vectors.where(F.col("embedding").isNotNull() & ~odd).select(*others, checked.cast("array<int>").alias("whole"))
+    return vectors.where(F.col("embedding").isNotNull() & ~odd).select(*others, whole.alias("whole"))
 
 
 def matrix(lists: pa.Array, kind=np.int64) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(lists), -1)
 
 
+def checked(rows: np.ndarray) -> np.ndarray:
+    if ((rows > LARGEST) | (rows < -LARGEST)).any():
+        raise ValueError(f"scaled vector components must lie within {LARGEST}")
+    return rows
+
+
 def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distances of the rows of ``a`` from those of ``b``, as exact integers."""
     return np.stack([((a - row) ** 2).sum(1) for row in b], 1)
