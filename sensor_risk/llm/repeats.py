@@ -223,7 +223,9 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         text_of = np.cumsum(rows["again"] == 0) - 1
         ends = np.cumsum(rows["count"][fresh].astype(np.int64) + length - 1)
         starts = np.concatenate([[0], ends[:-1]])
-        grams = _grams(np.frombuffer(data, np.uint8))[starts + rows["at"][fresh]]
+        at = starts + rows["at"][fresh]
+        whole = np.frombuffer(data, np.uint8)
+        grams = _mix(words(whole, places=at), words(whole, places=at + 8))
         # Only texts whose gram more than one document holds can repeat anything.
         _, gram = np.unique(grams, return_inverse=True)
         low, high = np.full(gram.max() + 1, np.iinfo(np.int64).max), np.full(gram.max() + 1, np.iinfo(np.int64).min)

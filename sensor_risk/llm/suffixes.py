@@ -7,10 +7,10 @@ import numpy as np
 PREFIX = 7
 
 
-def words(text: np.ndarray, order: str = "<u8") -> np.ndarray:
-    """The eight bytes that start at every position of ``text``, as one number; zeros follow the end."""
+def words(text: np.ndarray, order: str = "<u8", places=slice(None)) -> np.ndarray:
+    """The eight bytes that start at every place of ``text``, as one number; zeros follow the end."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    return np.ndarray((len(text),), order, padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray((len(text),), order, padded, strides=(1,))[places].astype(np.uint64)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
