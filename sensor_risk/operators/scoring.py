@@ -6,18 +6,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from sensor_risk.functions.model import RiskFormula
+from sensor_risk.operators.trees import TreeModel
 from sensor_risk.schemas import FEATURES
 
 
 def score(df: DataFrame, model, out: str = "probability") -> DataFrame:
     """Add the probability of failure (class 1) for every row.
 
-    ``model`` is a ``RiskFormula`` (a column expression, no model transfer)
-    or a fitted MLlib model/pipeline that reads the six feature columns (or
+    ``model`` is a ``RiskFormula`` (a column expression, no model transfer),
+    a ``TreeModel`` (evaluated in Arrow batches) or a fitted MLlib model/pipeline that reads the six feature columns (or
     a ``features`` vector) and writes a ``probability`` vector; a model
     without probabilities falls back to its 0/1 prediction.
     """
-    if isinstance(model, RiskFormula):
+    if isinstance(model, (RiskFormula, TreeModel)):
         return df.withColumn(out, model.probability())
     original = df.columns
     scored = model.transform(df)

@@ -1,8 +1,7 @@
-"""MLlib training for the three model families, with seeded search and refit.
+"""Training of the three model families: single fits, a seeded search and metrics.
 
-Every fit is a distributed MLlib fit over the assembled training frame,
-which is persisted once and reused by all trials; only parameters and
-metrics come back to the driver.
+Logistic regressions learn from all rows. Trees learn from a bounded sample
+(``operators/trees.py``), so that all trials of a search run side by side.
 """
 
 from __future__ import annotations
@@ -11,28 +10,26 @@ import math
 import random
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sensor_risk.functions.model import RiskFormula
 from sensor_risk.operators import metrics as E
+from sensor_risk.operators import trees as T
+from sensor_risk.operators.logistic import fit_many
 from sensor_risk.operators.profile import with_balanced_weight
 from sensor_risk.operators.scoring import score
 from sensor_risk.schemas import FEATURES, LABEL
+from sensor_risk.session import run_folder
 
 POSITIVE_WEIGHT = 27.5
-MAX_TREE_DEPTH = 30
 
 
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
 
 
-def with_boosting_weight(df: DataFrame, positive_weight: float = POSITIVE_WEIGHT) -> DataFrame:
-    return df.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0)))
-
-
 def logistic_estimator(C: float, total_weight: float, max_iter: int = 1000, tol: float = 1e-10):
     """Weighted L2 logistic regression minimising 0.5|w|^2 + C sum(s * logloss).
 
@@ -66,87 +63,57 @@ def coefficient_importance(spark: SparkSession, model: PipelineModel) -> DataFra
                                  "feature string, importance double, rank int")
 
 
-def _importances(spark: SparkSession, vector, skip_zero: bool) -> DataFrame:
-    values = [(n, float(v)) for n, v in zip(FEATURES, vector.toArray()) if not (skip_zero and v == 0)]
+def _importances(spark: SparkSession, shares, skip_zero: bool) -> DataFrame:
+    values = [(n, float(v)) for n, v in zip(FEATURES, shares) if not (skip_zero and v == 0)]
     ordered = sorted(values, key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(ordered)],
                                  "feature string, importance double, rank int")
 
 
-def gain_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def gain_importance(spark: SparkSession, model: T.TreeModel) -> DataFrame:
     """Normalised split-gain importance of a boosted model; empty without splits."""
-    return _importances(spark, model.stages[-1].featureImportances, skip_zero=True)
+    return _importances(spark, model.importances(), skip_zero=True)
 
 
-def impurity_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    return _importances(spark, model.stages[-1].featureImportances, skip_zero=False)
+def impurity_importance(spark: SparkSession, model: T.TreeModel) -> DataFrame:
+    return _importances(spark, model.importances(), skip_zero=False)
 
 
-def boosted_estimator(params: dict, max_iter: int = 100):
-    return GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                         maxIter=max_iter, stepSize=float(params.get("learning_rate", 0.1)),
-                         maxDepth=min(int(params.get("max_depth", 6)), MAX_TREE_DEPTH),
-                         minWeightFractionPerNode=float(params.get("min_weight_fraction", 0.0)),
-                         maxBins=64, seed=int(params.get("seed", 42)), lossType="logistic")
+def train_boosted_trees(train: DataFrame, valid: DataFrame | None = None, params: dict | None = None,
+                        max_iter: int = 100, patience: int = 10, positive_weight: float = POSITIVE_WEIGHT) -> T.TreeModel:
+    """Logistic boosting with positives weighted 27.5, ended early once ``valid`` gains nothing."""
+    return train_trees(train, valid, True, params or {}, positive_weight=positive_weight, rounds=max_iter, patience=patience)
 
 
-def best_round(losses: list, patience: int = 10) -> int:
-    """Rounds to keep: the best validation loss, stopping after ``patience`` without gain."""
-    best, best_i, since = math.inf, 0, 0
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best, best_i, since = loss, i, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    return best_i + 1
+def train_random_forest(train: DataFrame, params: dict | None = None) -> T.TreeModel:
+    """Class-balanced forest with seed 42; the same rows give the same trees, however they are dealt."""
+    return train_trees(train, None, False, params or {})
 
 
-def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it was after ``rounds`` rounds; later rounds never change earlier trees."""
-    fitted, jvm = model._java_obj, SparkSession.active().sparkContext._jvm
-    kept = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        model.uid, fitted.trees()[:rounds], fitted.treeWeights()[:rounds], model.numFeatures, model.numClasses)
-    return model._copyValues(GBTClassificationModel(kept))
+def train_trees(train: DataFrame, valid: DataFrame | None, boosted: bool, params: dict, **options) -> T.TreeModel:
+    learned = T.binned(*T.sample_rows(train))
+    held = T.binned(*T.sample_rows(valid), learned.edges) if valid is not None else None
+    return T.from_rows(T.fit_trees(train.sparkSession, [(0, boosted, checked_params(boosted, params))], learned, held, **options), boosted)
 
 
-def train_boosted_trees(train: DataFrame, valid: DataFrame | None = None, params: dict | None = None,
-                        max_iter: int = 100, patience: int = 10,
-                        positive_weight: float = POSITIVE_WEIGHT) -> PipelineModel:
-    """Logistic boosting with positives weighted 27.5, early stopping on ``valid``.
+KNOWN_PARAMS = {
+    True: {"max_depth", "learning_rate", "reg_alpha", "reg_lambda", "min_child_weight", "seed", "objective", "scale_pos_weight"},
+    False: {"n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "criterion"},
+}
 
-    The validation loss after every round is computed once, distributed, by
-    ``evaluateEachIteration``; the model keeps its trees up to the best round.
-    """
-    params = params or {}
-    weighted = with_boosting_weight(train, positive_weight)
-    pipe = Pipeline(stages=[assembler(), boosted_estimator(params, max_iter)])
-    model = pipe.fit(weighted)
-    if valid is None:
-        return model
-    gbt = model.stages[-1]
-    losses = gbt.evaluateEachIteration(model.stages[0].transform(with_boosting_weight(valid, positive_weight)))
-    return PipelineModel(stages=[model.stages[0], first_rounds(gbt, best_round(list(losses), patience))])
-
-
-def forest_estimator(params: dict):
-    leaf = int(params.get("min_samples_leaf", 1))
-    split = int(params.get("min_samples_split", 2))
-    return RandomForestClassifier(
-        featuresCol="features", labelCol=LABEL, weightCol="weight",
-        numTrees=int(params.get("n_estimators", 100)),
-        maxDepth=min(int(params.get("max_depth", 10)), MAX_TREE_DEPTH),
-        minInstancesPerNode=max(leaf, math.ceil(split / 2)),
-        impurity=str(params.get("criterion", "gini")), maxBins=64, seed=42,
-        # Deep forests are large: rows remember their node instead of every task being sent all trees.
-        cacheNodeIds=True)
-
-
-def train_random_forest(train: DataFrame, params: dict | None = None) -> PipelineModel:
-    """Class-balanced forest with seed 42; rows are dealt and sorted by id for repeatability."""
-    weighted = with_balanced_weight(train).repartition("UDI").sortWithinPartitions("UDI")
-    return Pipeline(stages=[assembler(), forest_estimator(params or {})]).fit(weighted)
+
+def checked_params(boosted: bool, params: dict) -> dict:
+    """``params``, unless one of them or its value would have to be ignored."""
+    unknown = set(params) - KNOWN_PARAMS[boosted]
+    if unknown:
+        raise ValueError(f"parameters {sorted(unknown)} are not supported")
+    if params.get("objective", "binary:logistic") != "binary:logistic":
+        raise ValueError(f"objective {params['objective']!r} is not supported")
+    if float(params.get("scale_pos_weight", POSITIVE_WEIGHT)) != POSITIVE_WEIGHT:
+        raise ValueError(f"scale_pos_weight must be {POSITIVE_WEIGHT}")
+    if params.get("criterion", "gini") not in ("gini", "entropy"):
+        raise ValueError(f"criterion {params['criterion']!r} is not supported")
+    return params
 
 
 def sample_params(family: str, rng: random.Random) -> dict:
@@ -156,15 +123,16 @@ def sample_params(family: str, rng: random.Random) -> dict:
     if family == "LogReg":
         return {"C": loguniform(-4, 2), "solver": rng.choice(["liblinear", "lbfgs"])}
     if family == "XGBoost":
-        return {"max_depth": rng.randint(4, 20), "learning_rate": loguniform(-3, 0), "seed": 42}
+        return {"max_depth": rng.randint(4, 20), "learning_rate": loguniform(-3, 0), "reg_alpha": loguniform(-5, -1),
+                "reg_lambda": loguniform(-6, -1), "min_child_weight": loguniform(-1, 3), "seed": 42}
     if family == "RandomForest":
-        return {"n_estimators": rng.randrange(50, 501, 10), "max_depth": rng.randint(5, MAX_TREE_DEPTH),
+        return {"n_estimators": rng.randrange(50, 501, 10), "max_depth": rng.randint(5, 50),
                 "min_samples_split": rng.randint(2, 20), "min_samples_leaf": rng.randint(1, 10),
                 "criterion": rng.choice(["gini", "entropy"])}
     raise ValueError(f"unknown model family {family!r}")
 
 
-def fit_family(family: str, train: DataFrame, valid: DataFrame, params: dict) -> PipelineModel:
+def fit_family(family: str, train: DataFrame, valid: DataFrame, params: dict):
     if family == "LogReg":
         return train_logistic(train, float(params["C"]))
     if family == "XGBoost":
@@ -188,14 +156,43 @@ def trial_plan(family: str, n_trials: int = 10, seed: int = 42) -> list:
     return [(family, i, sample_params(family, rng)) for i in range(n_trials)]
 
 
-def run_trial(train: DataFrame, valid: DataFrame, family: str, trial: int, params: dict) -> dict:
-    model = fit_family(family, train, valid, params)
-    return {"family": family, "trial": trial, "params": params, **holdout_metrics(model, valid)}
+def search(train: DataFrame, valid: DataFrame, families: list, n_trials: int = 10, seed: int = 42) -> tuple:
+    """Seeded random search over every family, all trials at once.
 
-
-def tune(train: DataFrame, valid: DataFrame, family: str, n_trials: int = 10, seed: int = 42) -> list:
-    """Seeded random search; each trial records params and holdout metrics."""
-    return [run_trial(train, valid, f, i, p) for f, i, p in trial_plan(family, n_trials, seed)]
+    Gives the trials, with their parameters and four metrics on ``valid``, and
+    a function that returns a trial's fitted model. Logistic models learn from
+    all rows and are measured on all of ``valid``; trees use samples of both,
+    where these exceed ``trees.SAMPLE_ROWS``.
+    """
+    spark = train.sparkSession
+    plan = [t for family in families for t in trial_plan(family, n_trials, seed)]
+    logistic = [i for i, (family, *_) in enumerate(plan) if family == "LogReg"]
+    trees = [(i, family == "XGBoost", params) for i, (family, _, params) in enumerate(plan) if family != "LogReg"]
+    formulas = {}
+    scored = []
+    if trees:
+        learned = T.binned(*T.sample_rows(train))
+        rows, labels = T.sample_rows(valid)
+        path = run_folder(spark, "trial-trees")
+        T.fit_trees(spark, trees, learned, T.binned(rows, labels, learned.edges), POSITIVE_WEIGHT).write.parquet(path)
+        fitted = spark.read.parquet(path)
+        scored.append(T.held_out_scores(fitted, trees, labels))
+    if logistic:
+        terms = fit_many(train.withColumn("since", F.lit(0)), [float(plan[i][2]["C"]) for i in logistic])
+        formulas = {i: RiskFormula(dict(zip(FEATURES, row[:-1].tolist())), float(row[-1]), None) for i, row in zip(logistic, terms)}
+        each = F.array(*[F.struct(F.lit(i).alias("trial"), f.probability().alias("probability")) for i, f in formulas.items()])
+        scored.append(valid.select(F.col(LABEL).cast("int").alias("label"), F.inline(each)).select("trial", "label", "probability"))
+    table = E.evaluation_table(scored[0] if len(scored) == 1 else scored[0].unionByName(scored[1]), ["trial"])
+    measured = {r["trial"]: r for r in table.collect()}
+    trials = [{"family": family, "trial": number, "params": params, "number": i,
+               **{m: measured[i][m] if i in measured else None for m in ("recall", "roc_auc", "f1", "accuracy")}}
+              for i, (family, number, params) in enumerate(plan)]
+
+    def model(trial: dict):
+        i = trial["number"]
+        return formulas[i] if i in formulas else T.from_rows(fitted.where(F.col("trial") == i), trial["family"] == "XGBoost")
+
+    return trials, model
 
 
 def trials_frame(spark: SparkSession, trials: list) -> DataFrame:
@@ -206,7 +203,7 @@ def trials_frame(spark: SparkSession, trials: list) -> DataFrame:
                                        "test_accuracy double")
 
 
-def best_params(trials: list, family: str) -> dict:
+def best_trial(trials: list, family: str) -> dict:
     """The family's trial with the highest holdout ROC AUC (ties: earlier trial)."""
     own = [t for t in trials if t["family"] == family]
-    return max(own, key=lambda t: (t["roc_auc"] if t["roc_auc"] is not None else -1.0, -t["trial"]))["params"]
+    return max(own, key=lambda t: (t["roc_auc"] if t["roc_auc"] is not None else -1.0, -t["trial"]))

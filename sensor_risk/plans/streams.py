@@ -13,6 +13,7 @@ from sensor_risk.operators import records as R
 from sensor_risk.operators.scoring import score
 from sensor_risk.plans import sqlparts as S
 from sensor_risk.plans.readings import readings
+from sensor_risk.plans.selection import MODEL_NAME, production_model
 from sensor_risk.plans.serving import lag_by_window
 from sensor_risk.session import run_folder
 from sensor_risk.sources.sinks import read_archive
@@ -33,6 +34,15 @@ def score_record_stream(spark: SparkSession, data_dir: str, model=None, work_dir
                         "status", "model_version")
 
 
+def serve_production_model(spark: SparkSession, data_dir: str, versions: DataFrame, name: str = MODEL_NAME,
+                           work_dir: str | None = None) -> DataFrame:
+    """Score the stream with the registered Production model, loaded once before the first micro-batch.
+
+    Without a Production version of ``name`` nothing starts.
+    """
+    return score_record_stream(spark, data_dir, production_model(spark, versions, name), work_dir)
+
+
 def archive_predictions(spark: SparkSession, data_dir: str, model=None, work_dir: str | None = None) -> DataFrame:
     """Archive predictions as dated JSON lines; returns the archive read back."""
     work = work_dir or run_folder(spark, "archive")

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensor_risk.operators import metrics as E
 from sensor_risk.operators import registry as G
 from sensor_risk.operators import training as TR
+from sensor_risk.operators.models import load_model, save_model
 from sensor_risk.operators.scoring import score
 from sensor_risk.plans.readings import prepared_split
 from sensor_risk.plans.selection import FAMILY_PRIORITY, MODEL_NAME, champion
 from sensor_risk.session import run_folder
+from sensor_risk.sources.files import write_parquet
 from sensor_risk.sources.tables import read_table
 
+INCUMBENT = "incumbent"
 FAMILIES = ["XGBoost", "LogReg", "RandomForest"]
 DEFAULT_BOOSTING = {"max_depth": 6, "learning_rate": 0.1, "seed": 42}
 DEFAULT_FOREST = {"n_estimators": 100, "max_depth": 10, "min_samples_split": 2,
@@ -24,10 +25,11 @@ DEFAULT_FOREST = {"n_estimators": 100, "max_depth": 10, "min_samples_split": 2,
 
 
 def splits(spark: SparkSession, data_dir: str):
-    """Prepared train and test sets, persisted once for all fits of a run."""
-    train = prepared_split(spark, data_dir, "train").persist()
-    test = prepared_split(spark, data_dir, "test").persist()
-    return train, test
+    """Prepared train and test sets, written once for all fits of a run."""
+    folder = run_folder(spark, "prepared")
+    for name in ("train", "test"):
+        write_parquet(prepared_split(spark, data_dir, name), f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/test")
 
 
 def train_logistic(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
@@ -52,13 +54,13 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, params: dict | None
     """Fit boosting with early stopping on the test split; rounds kept and holdout metrics."""
     train, test = splits(spark, data_dir)
     model = TR.train_boosted_trees(train, test, params or DEFAULT_BOOSTING)
-    return _holdout_row(spark, "XGBoost", model, test, {"rounds": model.stages[-1].getNumTrees})
+    return _holdout_row(spark, "XGBoost", model, test, {"rounds": len(model.roots)})
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     train, test = splits(spark, data_dir)
     model = TR.train_random_forest(train, params or DEFAULT_FOREST)
-    return _holdout_row(spark, "RandomForest", model, test, {"trees": model.stages[-1].getNumTrees})
+    return _holdout_row(spark, "RandomForest", model, test, {"trees": len(model.roots)})
 
 
 def gain_importance(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
@@ -71,20 +73,10 @@ def impurity_importance(spark: SparkSession, data_dir: str, params: dict | None
     return TR.impurity_importance(spark, TR.train_random_forest(train, params or DEFAULT_FOREST))
 
 
-def run_search(train: DataFrame, valid: DataFrame, families=FAMILIES, n_trials: int = 10,
-               seed: int = 42, parallelism: int = 8) -> list:
-    """Seeded search over every family. The draws are made first, in order, so
-    results do not depend on scheduling; the fits then run as concurrent
-    Spark jobs, which keeps the cluster busy while small fits wait on the driver."""
-    plan = [t for fam in families for t in TR.trial_plan(fam, n_trials, seed)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda t: TR.run_trial(train, valid, *t), plan))
-
-
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42) -> DataFrame:
     """Ten seeded trials per family with params and four holdout metrics each."""
-    train, test = splits(spark, data_dir)
-    return TR.trials_frame(spark, run_search(train, test, FAMILIES, n_trials, seed))
+    trials, _ = TR.search(*splits(spark, data_dir), FAMILIES, n_trials, seed)
+    return TR.trials_frame(spark, trials)
 
 
 def latest_params(best: DataFrame) -> dict:
@@ -106,66 +98,67 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
         params = chosen.get(family)
         if params is None:
             continue
-        model = TR.fit_family(family, train, test, _typed(family, params))
+        model = TR.fit_family(family, train, test, params)
         rows.append((family, TR.holdout_metrics(model, test)["recall"]))
     return spark.createDataFrame(rows, "model_family string, test_recall double")
 
 
-def _typed(family: str, params: dict) -> dict:
-    """Stored params are text; turn the ones each family uses into numbers."""
-    out = dict(params)
-    if family == "LogReg":
-        out["C"] = float(params.get("C", 1.0))
-    return out
-
-
-def incumbent_recall(source: str, test: DataFrame) -> float:
-    """Recall of the model in production. One that cannot be loaded stops the job:
-    a challenger must not win because its rival is out of reach."""
+def incumbent_model(spark: SparkSession, version, runs: DataFrame, train: DataFrame, test: DataFrame):
+    """The model in production: loaded from its source or, where that cannot be
+    read, fitted again with the parameters of its recorded run. With neither,
+    the job stops: a challenger must not win because its rival is out of reach."""
     try:
-        model = PipelineModel.load(source)
+        return load_model(spark, version["source"])
     except Exception as error:
-        raise RuntimeError(f"the production model at {source!r} cannot be loaded") from error
-    return TR.holdout_metrics(model, test)["recall"]
+        run = runs.where(F.col("run_id") == version["run_id"]).select("model_family", "params").first()
+        if run is None or not run["params"]:
+            raise RuntimeError(f"the production model at {version['source']!r} cannot be loaded, "
+                               f"and run {version['run_id']!r} has no parameters to fit it again") from error
+        return TR.fit_family(run["model_family"], train, test, {p["key"]: p["value"] for p in run["params"]})
 
 
 def train_and_promote(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42,
-                      model_dir: str | None = None) -> DataFrame:
-    """Weekly job: tune the three families, refit each with its best trial,
-    pick the champion by test recall (ties: boosting, forest, logistic),
-    save it, and promote it only when it beats the incumbent's recall on
-    the same test rows. Returns the decision row."""
+                      model_dir: str | None = None, registry_dir: str | None = None) -> DataFrame:
+    """Weekly job: tune the three families, take the best trial's model of
+    each, pick the champion by test recall (ties: boosting, forest, logistic),
+    save it, and promote it only when it beats the incumbent's recall on the
+    same test rows. Trials are fitted on the whole training set, so the best
+    one needs no second fit. Returns the decision row; the registry with the
+    new version is written to ``registry_dir``."""
     train, test = splits(spark, data_dir)
-    trials = run_search(train, test, FAMILIES, n_trials, seed)
-    models = {fam: TR.fit_family(fam, train, test, TR.best_params(trials, fam)) for fam in FAMILIES}
-    scored = None
-    for fam, model in models.items():
-        part = score(test, model).select(F.lit(fam).alias("family"), F.col("Machine_failure").alias("label"),
-                                         "probability")
-        scored = part if scored is None else scored.unionByName(part)
-    recalls = E.recall(scored, ["family"])
-    best = champion(recalls, FAMILY_PRIORITY).first()
-    folder = model_dir or run_folder(spark, "models")
-    path = os.path.join(folder, best["family"])
-    models[best["family"]].write().overwrite().save(path)
     versions = read_table(spark, data_dir, "model_versions")
-    incumbent = G.production_version(versions, MODEL_NAME).collect()
-    inc_recall = F.lit(None).cast("double")
+    incumbent = G.production_version(versions, MODEL_NAME).first()
+    rivals = {}
     if incumbent:
-        inc_recall = F.lit(incumbent_recall(incumbent[0]["source"], test))
-    recalls_row = spark.range(1).select(F.lit(best["recall"]).alias("challenger_recall"),
-                                        inc_recall.alias("incumbent_recall"))
-    decision = G.promotion_decision(recalls_row, versions, MODEL_NAME)
-    return decision.withColumn("family", F.lit(best["family"])).withColumn("source", F.lit(path))
+        rivals[INCUMBENT] = incumbent_model(spark, incumbent, read_table(spark, data_dir, "tuning_runs"), train, test)
+    trials, fitted = TR.search(train, test, FAMILIES, n_trials, seed)
+    rivals |= {family: fitted(TR.best_trial(trials, family)) for family in FAMILIES}
+    scored = None
+    for family, model in rivals.items():
+        part = score(test, model).select(F.lit(family).alias("family"), F.col("Machine_failure").alias("label"), "probability")
+        scored = part if scored is None else scored.unionByName(part)
+    # Four numbers reach the driver.
+    recalls = {r["family"]: r["recall"] for r in E.recall(scored, ["family"]).collect()}
+    challengers = spark.createDataFrame([(f, recalls.get(f, 0.0)) for f in FAMILIES], "family string, recall double")
+    best = champion(challengers, FAMILY_PRIORITY).first()
+    folder = run_folder(spark, "promotion")
+    source = os.path.join(model_dir or f"{folder}/model", best["family"])
+    save_model(spark, rivals[best["family"]], source)
+    measured = spark.createDataFrame([(best["recall"], recalls.get(INCUMBENT))], "challenger_recall double, incumbent_recall double")
+    # The decision is stored first, so the registry and the answer agree.
+    write_parquet(G.promotion_decision(measured, versions, MODEL_NAME), f"{folder}/decision")
+    decision = spark.read.parquet(f"{folder}/decision")
+    write_parquet(G.registry_after(versions, decision, os.path.basename(folder), source), registry_dir or f"{folder}/registry")
+    return decision.withColumn("family", F.lit(best["family"])).withColumn("source", F.lit(source))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Scores of a fitted logistic model before saving and after loading it back."""
+    """Scores of a fitted logistic model before saving and after loading it in a new session."""
     train, test = splits(spark, data_dir)
     model = TR.train_logistic(train)
-    path = path or os.path.join(run_folder(spark, "roundtrip"), "model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    path = path or run_folder(spark, "roundtrip")
+    save_model(spark, model, path)
+    loaded = load_model(spark.newSession(), path)
     before = score(test, model).withColumnRenamed("probability", "p_saved")
     both = score(before, loaded)
     return both.select("UDI", "p_saved", F.col("probability").alias("p_loaded"))

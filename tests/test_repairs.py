@@ -14,6 +14,7 @@ from sensor_risk.operators import logs as L
 from sensor_risk.operators import records as R
 from sensor_risk.operators import registry as G
 from sensor_risk.plans import readings, training
+from sensor_risk.schemas import TUNING_RUNS
 from sensor_risk.sources.files import read_csv, write_csv
 
 
@@ -67,8 +68,9 @@ def test_best_trial_belongs_to_the_next_final_run(spark):
 
 
 def test_incumbent_that_cannot_be_loaded_stops_the_job(spark, tmp_dir):
+    runs = spark.createDataFrame([], TUNING_RUNS)
     with pytest.raises(RuntimeError, match="missing-model"):
-        training.incumbent_recall(f"{tmp_dir}/missing-model", None)
+        training.incumbent_model(spark, {"source": f"{tmp_dir}/missing-model", "run_id": "r1"}, runs, None, None)
 
 
 def test_csv_keeps_empty_texts_nulls_and_line_breaks(spark, tmp_dir):

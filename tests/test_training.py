@@ -1,17 +1,19 @@
-"""Fitted models: logistic regression against a numpy Newton solution, importances
-and a save/load round trip."""
+"""Fitted models against numpy solutions and exhaustive trees; saving, loading and serving them."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from sensor_risk.operators import training as TR
+from sensor_risk.functions.model import RiskFormula
+from sensor_risk.operators import training as TR, trees
+from sensor_risk.operators.logistic import fit_many
+from sensor_risk.operators.models import load_model, save_model
 from sensor_risk.operators.scoring import score
-from sensor_risk.plans import training
+from sensor_risk.plans import serving as serving_jobs, streams, training
 from sensor_risk.plans.readings import prepared_split
-from sensor_risk.schemas import FEATURES
+from sensor_risk.schemas import FEATURES, LABEL
 
 
 def newton_logistic(X, y, s, C):
@@ -43,36 +45,100 @@ def test_logistic_matches_newton_solution(spark, sf0001):
     assert np.allclose(got, want, rtol=1e-4, atol=1e-6)
 
 
-def test_forest_importances_and_round_trip(spark, sf0001, tmp_dir):
-    train = prepared_split(spark, sf0001, "train")
-    test = prepared_split(spark, sf0001, "test")
-    model = TR.train_random_forest(train, {"n_estimators": 20, "max_depth": 5})
-    imp = TR.impurity_importance(spark, model).collect()
-    assert sum(r.importance for r in imp) == pytest.approx(1.0)
-    model.write().overwrite().save(tmp_dir + "/rf")
-    loaded = PipelineModel.load(tmp_dir + "/rf")
-    a = [r.probability for r in score(test, model).orderBy("UDI").collect()]
-    b = [r.probability for r in score(test, loaded).orderBy("UDI").collect()]
-    assert a == b
-
-
-def test_best_round_patience():
-    losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 3.01, 3.3, 3.2, 3.1, 3.0, 2.9]
-    assert TR.best_round(losses, patience=10) == 13
-    assert TR.best_round([3, 2, 2.5, 2.6, 2.7], patience=3) == 2
-
-
-def test_cut_boosting_equals_a_shorter_fit(spark, sf0001, tmp_dir):
-    train = TR.assembler().transform(TR.with_boosting_weight(prepared_split(spark, sf0001, "train"))).persist()
-    params = {"max_depth": 3, "learning_rate": 0.3}
-    cut = TR.first_rounds(TR.boosted_estimator(params, 6).fit(train), 4)
-    short = TR.boosted_estimator(params, 4).fit(train)
-    cut.save(tmp_dir + "/cut")
-    scores = [[r.probability for r in m.transform(train).orderBy("UDI", "features").collect()]
-              for m in (cut, short, type(cut).load(tmp_dir + "/cut"))]
-    train.unpersist()
-    assert cut.getNumTrees == 4
-    assert scores[0] == scores[1] == scores[2]
+def test_many_logistic_models_match_newton_solutions(spark, sf0001):
+    rows = prepared_split(spark, sf0001, "train").orderBy("UDI").limit(400).persist()
+    since = F.when(F.col("UDI") % 3 == 0, 2).when(F.col("UDI") % 3 == 1, 1).otherwise(0)
+    got = fit_many(rows.withColumn("since", since).repartition(3), [1.0, 0.05, 7.0])
+    table = rows.collect()
+    for model, C in enumerate([1.0, 0.05, 7.0]):
+        own = [r for r in table if {0: 2, 1: 1}.get(r.UDI % 3, 0) <= model]
+        X, y = np.array([[float(r[f]) for f in FEATURES] for r in own]), np.array([float(r.Machine_failure) for r in own])
+        s = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+        assert np.allclose(got[model], newton_logistic(X, y, s, C), rtol=1e-5, atol=1e-7)
+
+
+def test_logistic_model_without_a_class_has_no_terms(spark):
+    rows = spark.createDataFrame([(0, 0, *[float(i)] * 6) for i in range(5)], ["since", LABEL, *FEATURES])
+    assert np.isnan(fit_many(rows, [1.0])).all()
+
+
+def exhaustive_tree(rows, labels, depth):
+    """Gini tree by trying every value of every feature; nested (feature, value, left, right) or a share of ones."""
+    def impurity(y):
+        return len(y) * (1 - np.mean(y) ** 2 - (1 - np.mean(y)) ** 2) if len(y) else 0.0
+
+    options = [(impurity(labels[rows[:, f] <= v]) + impurity(labels[rows[:, f] > v]), f, v)
+               for f in range(rows.shape[1]) for v in np.unique(rows[:, f])[:-1]] if depth else []
+    if not options or impurity(labels) - min(options)[0] < 1e-9:
+        return np.mean(labels)
+    _, f, v = min(options, key=lambda o: (round(o[0], 9), o[1], o[2]))
+    left = rows[:, f] <= v
+    return f, v, exhaustive_tree(rows[left], labels[left], depth - 1), exhaustive_tree(rows[~left], labels[~left], depth - 1)
+
+
+def test_tree_equals_an_exhaustive_one():
+    draw = np.random.default_rng(3)
+    for _ in range(20):
+        rows = draw.integers(0, 12, (60, 3)).astype(float)
+        labels = ((rows[:, 0] > 5) ^ (draw.random(60) < 0.2)).astype(int)
+        sample = trees.binned(rows, labels)
+        sums = np.stack([labels, 1 - labels, np.ones(60)], 1).astype(float)
+        feature, cut, below, _, totals, at = trees.grow(
+            sample.bins, sums, lambda s: (s[..., 0] ** 2 + s[..., 1] ** 2) / np.maximum(s[..., 2], 1e-300), lambda s: s[..., 2] > 0, 4)
+
+        def nested(node):
+            if feature[node] < 0:
+                return totals[node, 0] / totals[node, 2]
+            return int(feature[node]), sample.edges[feature[node]][cut[node]], nested(below[node]), nested(below[node] + 1)
+
+        assert nested(0) == pytest.approx(exhaustive_tree(rows, labels, 4)) if feature[0] < 0 else nested(0) == exhaustive_tree(rows, labels, 4)
+        assert np.allclose(np.bincount(at, minlength=len(feature))[feature < 0], totals[feature < 0, 2])
+
+
+def test_boosting_stops_once_held_out_rows_gain_nothing():
+    draw = np.random.default_rng(1)
+    rows, noise = draw.random((300, 6)), draw.integers(0, 2, 300)
+    sample = trees.binned(rows, noise)
+    held = trees.binned(draw.random((200, 6)), draw.integers(0, 2, 200), sample.edges)
+    kept, margins = trees.boost(sample, held, {"max_depth": 6, "learning_rate": 0.5}, 1.0, 100, 10)
+    assert 1 <= len(kept) < 20 and len(margins) == 200
+    strong = {"max_depth": 3, "reg_alpha": 1e6}
+    assert (trees.boost(sample, held, strong, 1.0, 100, 10)[0][0][0] == -1).all()
+
+
+def test_trees_do_not_depend_on_partitions_and_load_elsewhere(spark, sf0001, tmp_dir):
+    train, test = (prepared_split(spark, sf0001, name) for name in ("train", "test"))
+    params = {"n_estimators": 25, "max_depth": 40, "min_samples_split": 5}
+    model = TR.train_random_forest(train, params)
+    assert sum(r.importance for r in TR.impurity_importance(spark, model).collect()) == pytest.approx(1.0)
+    again = TR.train_random_forest(train.repartition(7), params)
+    for i, other in enumerate([again, TR.train_boosted_trees(train, test, {"max_depth": 3}), TR.train_logistic(train), RiskFormula()]):
+        save_model(spark, other, f"{tmp_dir}/{i}")
+        loaded = load_model(spark.newSession(), f"{tmp_dir}/{i}")
+        want = [r.probability for r in score(test, model if i == 0 else other).orderBy("UDI", "probability").collect()]
+        assert [r.probability for r in score(test, loaded).orderBy("UDI", "probability").collect()] == want
+
+
+def test_parameters_that_would_be_ignored_are_refused():
+    with pytest.raises(ValueError, match="subsample"):
+        TR.checked_params(True, {"subsample": 0.5})
+    with pytest.raises(ValueError, match="log_loss"):
+        TR.checked_params(False, {"criterion": "log_loss"})
+
+
+def test_weekly_job_registers_what_serving_loads(spark, sf0001, tmp_dir):
+    # Its own registry: the incumbent's artifact is out of reach and is fitted again from its run.
+    decision = training.train_and_promote(spark, sf0001, n_trials=2, registry_dir=f"{tmp_dir}/registry").first()
+    registry = spark.read.parquet(f"{tmp_dir}/registry")
+    new = registry.where(registry.source == decision.source).first()
+    assert (new.version, new.current_stage) == (decision.version, decision.stage)
+    assert decision.stage == ("Production" if decision.challenger_recall > decision.incumbent_recall else "Archived")
+    serving = registry.where(registry.source == decision.source).withColumn("current_stage", F.lit("Production"))
+    served = streams.serve_production_model(spark, sf0001, serving)
+    batch = serving_jobs.predictions(spark, sf0001, load_model(spark, decision.source))
+    assert served.count() and served.exceptAll(batch).isEmpty() and batch.exceptAll(served).isEmpty()
+    with pytest.raises(LookupError, match="no Production version"):
+        streams.serve_production_model(spark, sf0001, registry.where("current_stage = 'Archived'"))
 
 
 def test_latest_params_come_from_the_newest_final_run(spark):
