@@ -2,7 +2,7 @@
 
 Every operator takes optional ``by`` columns so one pass evaluates many
 models or runs. Threshold metrics share one aggregate; ranking metrics use
-a per-score histogram and bucketed running sums, so no task ever holds a
+a per-score histogram and running sums by ranges, so no task ever holds a
 whole scored set.
 """
 
@@ -97,12 +97,11 @@ def _with_totals(hist: DataFrame, by) -> DataFrame:
     return hist.join(totals, by)
 
 
-def roc_auc(scored: DataFrame, by=None, label: str = "label", prob: str = "probability",
-            buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, by=None, label: str = "label", prob: str = "probability") -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked right, ties half."""
     by = _by(by)
     hist = score_histogram(scored, by, label, prob)
-    run = _with_totals(running_sums(hist, by, "score", ["pos"], buckets=buckets), by)
+    run = _with_totals(running_sums(hist, by, "score", ["pos"]), by)
     # negatives at score s beat positives above s and tie with positives at s
     wins = F.col("neg") * (F.col("P") - F.col("cum_pos") + F.col("pos") * 0.5)
     out = run.groupBy(*by).agg(F.sum(wins).alias("_w"), F.first("P").alias("P"), F.first("N").alias("N"))
@@ -111,8 +110,7 @@ def roc_auc(scored: DataFrame, by=None, label: str = "label", prob: str = "proba
     return out.select(*by, auc.alias("roc_auc"))
 
 
-def roc_curve(scored: DataFrame, by=None, label: str = "label", prob: str = "probability",
-              buckets: int = 1024) -> DataFrame:
+def roc_curve(scored: DataFrame, by=None, label: str = "label", prob: str = "probability") -> DataFrame:
     """(threshold, fpr, tpr) per distinct score, descending, from (inf, 0, 0).
 
     An interior point is dropped when the counts rising into it equal those
@@ -120,7 +118,7 @@ def roc_curve(scored: DataFrame, by=None, label: str = "label", prob: str = "pro
     """
     by = _by(by)
     hist = score_histogram(scored, by, label, prob)
-    run = running_sums(hist, by, "score", ["pos", "neg"], lag_cols=["pos", "neg"], buckets=buckets)
+    run = running_sums(hist, by, "score", ["pos", "neg"], lag_cols=["pos", "neg"])
     run = _with_totals(run, by).where((F.col("P") > 0) & (F.col("N") > 0))
     tp = F.col("P") - F.col("cum_pos") + F.col("pos")
     fp = F.col("N") - F.col("cum_neg") + F.col("neg")
@@ -135,11 +133,11 @@ def roc_curve(scored: DataFrame, by=None, label: str = "label", prob: str = "pro
     return points.unionByName(origin)
 
 
-def curve_auc(curve: DataFrame, by=None, buckets: int = 1024) -> DataFrame:
+def curve_auc(curve: DataFrame, by=None) -> DataFrame:
     """Trapezoid area over ROC points ordered by (fpr, tpr)."""
     by = _by(by)
     keyed = curve.withColumn("_key", F.col("fpr") + F.col("tpr")).withColumnRenamed("_key", "curve_pos")
-    run = running_sums(keyed, by, "curve_pos", [], lag_cols=["fpr", "tpr"], buckets=buckets)
+    run = running_sums(keyed, by, "curve_pos", [], lag_cols=["fpr", "tpr"])
     area = (F.col("fpr") - F.col("prev_fpr")) * (F.col("tpr") + F.col("prev_tpr")) / 2
     return run.groupBy(*by).agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("auc"))
 

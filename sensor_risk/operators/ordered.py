@@ -2,12 +2,12 @@
 
 A window ordered over a whole group runs in one task per group. For
 histograms with many distinct values (ids, probabilities) that task would
-hold the whole group. Instead, each group's value range is cut into
-equal-width buckets: running sums are taken inside each (group, bucket)
-window, bucket totals are summed in a small window over the buckets, and
-the offsets are joined back. The bucket table has at most
-``buckets x groups`` rows, so the optimizer can broadcast it once it has
-measured it.
+hold the whole group. Instead the rows are dealt by ranges of (group, order
+column), which Spark cuts from a sample of the data, so that each holds about
+as many rows however the values are spread. Running sums are taken inside
+each (group, range) window, totals of the ranges are summed in a small window
+and the offsets are joined back. The table of offsets has at most ``partitions
++ groups`` rows, so the optimizer can broadcast it once it has measured it.
 
 Rows must be unique on (group columns, order column), as they are after
 aggregating by value.
@@ -17,9 +17,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from sensor_risk.session import run_folder
+
+
+def in_ranges(df: DataFrame, group_cols: list, order_col: str, name: str = "_bucket") -> DataFrame:
+    """``df`` with the number of the range of (group, order) that each row lies in.
+
+    The rows are written once, so every later step sees the same ranges.
+    """
+    path = run_folder(df.sparkSession, "ranges")
+    dealt = df.repartitionByRange(*group_cols, order_col).withColumn(name, F.spark_partition_id())
+    dealt.write.parquet(path)
+    return df.sparkSession.read.schema(dealt.schema).parquet(path)
+
 
 def running_sums(df: DataFrame, group_cols: list, order_col: str, sum_cols: list,
-                 lag_cols: list | None = None, buckets: int = 1024) -> DataFrame:
+                 lag_cols: list | None = None) -> DataFrame:
     """Add, per group and in ascending ``order_col`` order:
 
     ``cum_<c>``   inclusive running sum of each column in ``sum_cols``;
@@ -34,14 +47,7 @@ def running_sums(df: DataFrame, group_cols: list, order_col: str, sum_cols: list
         frame = frame.withColumn("_grp", F.lit(0))
         groups = ["_grp"]
 
-    bounds = frame.groupBy(*groups).agg(F.min(order_col).cast("double").alias("_lo"),
-                                        F.max(order_col).cast("double").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(order_col).cast("double") - F.col("_lo")) / width * F.lit(buckets)),
-                F.lit(buckets - 1))).cast("int")
-    b = frame.join(bounds, groups).withColumn("_bucket", bucket).drop("_lo", "_hi")
-
+    b = in_ranges(frame, groups, order_col)
     part = groups + ["_bucket"]
     w_order = Window.partitionBy(*part).orderBy(order_col)
     w_run = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

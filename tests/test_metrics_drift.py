@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensor_risk.functions.stats import chi2_survival, kolmogorov_survival
 from sensor_risk.operators import drift as D
 from sensor_risk.operators import metrics as E
+from sensor_risk.operators.drift_days import REFERENCE, daily_drift, wasserstein_areas
+from sensor_risk.operators.ordered import in_ranges
 
 
 def scored_rows(n=400, seed=3):
@@ -31,13 +36,32 @@ def brute_auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 1024])
-def test_roc_auc_and_curve_area_equal_brute_force(spark, buckets):
+def set_partitions(spark, count):
+    """Cut ordered values into ``count`` ranges, however few they are."""
+    for key, value in (("spark.sql.shuffle.partitions", str(count)), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        RESTORE.append((key, before))
+
+
+RESTORE = []
+
+
+@pytest.fixture(autouse=True)
+def restored_settings(spark):
+    yield
+    while RESTORE:
+        spark.conf.set(*RESTORE.pop())
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_roc_auc_and_curve_area_equal_brute_force(spark, partitions):
     rows = scored_rows()
     df = spark.createDataFrame(rows, "label int, probability double").repartition(5)
     want = brute_auc(rows)
-    assert E.roc_auc(df, buckets=buckets).first().roc_auc == pytest.approx(want, abs=1e-12)
-    curve = E.roc_curve(df, buckets=buckets)
+    set_partitions(spark, partitions)
+    assert E.roc_auc(df).first().roc_auc == pytest.approx(want, abs=1e-12)
+    curve = E.roc_curve(df)
     assert E.curve_auc(curve).first().auc == pytest.approx(want, abs=1e-12)
     assert E.approx_roc_auc(df).first().roc_auc_approx == pytest.approx(want, abs=0.002)
 
@@ -84,6 +108,57 @@ def test_wasserstein_and_ks_match_numpy(spark):
     assert abs(approx.statistic - ks_want) <= max(0.005, 0.05 * ks_want)
 
 
+def test_sketched_statistic_sees_a_narrow_cluster_move(spark):
+    # A fifth of the values sit in a cluster that moves by far less than the spread of the rest.
+    def table(at):
+        return spark.range(20_000).select(F.when(F.col("id") % 5 == 0, at + F.col("id") * 1e-9).otherwise(F.randn(3) * 10).alias("v"))
+
+    ref, cur = table(1.0), table(1.0001)
+    hist = D.histogram(ref, cur, ["v"])
+    want = D.kolmogorov_smirnov(hist, D.column_stats(hist)).first().statistic
+    assert want > 0.15 and abs(D.approx_ks(ref, cur).first().statistic - want) <= 0.005
+
+
+def test_ranges_stay_even_with_a_stray_value(spark):
+    set_partitions(spark, 8)
+    values = spark.range(8000).select(F.lit("a").alias("g"), (F.col("id") / 8000).alias("v")).union(
+        spark.createDataFrame([("a", 1e15)], "g string, v double"))
+    sizes = [r["count"] for r in in_ranges(values, ["g"], "v").groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize("reference_rows", [900, 3000])
+def test_daily_drift_equals_a_report_per_day(spark, reference_rows):
+    set_partitions(spark, 5)
+    draw = random.Random(reference_rows)
+
+    def rows(n, day):
+        return [(dt.datetime(2025, 1, day, draw.randrange(24)), draw.choice([draw.gauss(0, 1 + day % 3 / 5), None, math.nan, 0.5]),
+                 draw.randrange(1000 * day), draw.choice("abc" if day % 2 else "abd"), draw.randrange(2 + day % 2)) for _ in range(n)]
+
+    kind = "ts timestamp, v double, n int, s string, few int"
+    ref = spark.createDataFrame(rows(reference_rows, 4), kind)
+    days = {day: spark.createDataFrame(rows(day * 40, day), kind) for day in range(1, 6)}
+    got = {r.day.day: tuple(r)[1:] for r in daily_drift(ref, functools.reduce(lambda a, b: a.union(b), days.values())).collect()}
+    want = {}
+    for day, cur in days.items():
+        share = D.drift_share(D.drift_report(ref, cur)).first()
+        want[day] = (day * 40, share.drifted_columns, share.share)
+    assert got == want and len({w[1] for w in want.values()}) > 1
+
+
+def test_daily_areas_equal_exact_distances(spark):
+    set_partitions(spark, 6)
+    draw = random.Random(8)
+    days = [REFERENCE, "2025-01-01", "2025-01-02", "2025-01-03"]
+    values = {d: [round(draw.gauss(i, 2), 1) for _ in range(300 if i < 3 else 4)] for i, d in enumerate(days)}
+    rows = spark.createDataFrame([("v", d, v) for d, each in values.items() for v in each], "column_name string, day string, num double")
+    counts = rows.withColumn("day", F.col("day").cast("date")).groupBy("column_name", "day", "num").agg(F.count("*").alias("n"))
+    got = {str(r.day): r.area for r in wasserstein_areas(counts).collect()}
+    reference = np.array(values[REFERENCE])
+    assert got == pytest.approx({d: numpy_cdf_distances(reference, values[d])[1] * reference.std() for d in days[1:]})
+
+
 def test_table_compared_with_itself_has_no_drift(spark, sf001):
     from sensor_risk.plans.monitoring import reference_and_current
     ref, _ = reference_and_current(spark, sf001)
