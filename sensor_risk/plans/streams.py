@@ -83,6 +83,14 @@ def streaming_consumer_lag(spark: SparkSession, data_dir: str, work_dir: str | N
     return out.select("window_start", "max_lag_ms", "records", "too_slow")
 
 
+def streaming_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None, hours: int = 24) -> DataFrame:
+    """Predicted failures of the last day, kept current while log lines stream in."""
+    work = work_dir or run_folder(spark, "alerts")
+    hourly = SA.run_to_end(_log_stream(spark, data_dir), lambda s: SA.alert_hours(L.parse_prediction_log(s), hours),
+                           work, key=["window_start", "part"])
+    return SA.current_alerts(hourly, hours)
+
+
 def encode_sensor_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keyed JSON sensor messages for the stream split, published to a message
     folder (key, value) and read back into typed fields."""

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sensor_risk.operators import metrics as E
+from sensor_risk.operators import prepare as P
 from sensor_risk.operators import registry as G
 from sensor_risk.operators import training as TR
+from sensor_risk.operators.logistic import fit_many
 from sensor_risk.operators.models import load_model, save_model
 from sensor_risk.operators.scoring import score
 from sensor_risk.plans.readings import prepared_split
 from sensor_risk.plans.selection import FAMILY_PRIORITY, MODEL_NAME, champion
+from sensor_risk.schemas import FEATURES, LABEL
 from sensor_risk.session import run_folder
-from sensor_risk.sources.files import write_parquet
+from sensor_risk.sources.files import write_parquet, written
 from sensor_risk.sources.tables import read_table
 
 INCUMBENT = "incumbent"
+# 1970-01-05 08:00 UTC, a Monday, and a week, in microseconds.
+FIRST_MONDAY = (4 * 24 + 8) * 3_600_000_000
+WEEK = 7 * 24 * 3_600_000_000
 FAMILIES = ["XGBoost", "LogReg", "RandomForest"]
 DEFAULT_BOOSTING = {"max_depth": 6, "learning_rate": 0.1, "seed": 42}
 DEFAULT_FOREST = {"n_estimators": 100, "max_depth": 10, "min_samples_split": 2,
@@ -152,6 +159,40 @@ def train_and_promote(spark: SparkSession, data_dir: str, n_trials: int = 10, se
     return decision.withColumn("family", F.lit(best["family"])).withColumn("source", F.lit(source))
 
 
+def weekly_retrain_backtest(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+    """Would each Monday's new model have found more of the next week's failures than the previous one?
+
+    Weeks start on Mondays at 08:00 UTC. The model of a week learns from all
+    readings before it; the models of all weeks are fitted together.
+    """
+    raw = read_table(spark, data_dir, "readings")
+    week = F.floor((F.unix_micros("ts") - F.lit(FIRST_MONDAY)) / F.lit(WEEK)).alias("week")
+    rows = written(raw.where(P.accepted_condition()).select(*P.prepared_columns(), week), "weekly-rows")
+    weeks = [r["week"] for r in rows.select("week").distinct().collect()]
+    # Every week with readings needs its own model and the one before.
+    starts = sorted({w - back for w in weeks for back in (0, 1)})
+    since = F.size(F.filter(F.array(*[F.lit(w) for w in starts]), lambda w: w <= F.col("week")))
+    terms = fit_many(rows.withColumn("since", since), [C] * len(starts))
+    fitted = [(w, t.tolist()) for w, t in zip(starts, terms) if not np.isnan(t).any()]
+    models = written(spark.createDataFrame(fitted, "week long, terms array<double>"), "weekly-models")
+    scored = (rows.join(models.withColumnRenamed("terms", "own"), "week")
+              .join(models.select((F.col("week") + 1).alias("week"), F.col("terms").alias("previous")), "week", "left"))
+
+    def recall(terms: str):
+        margin = sum((F.col(terms)[i] * F.col(name) for i, name in enumerate(FEATURES)), F.col(terms)[len(FEATURES)])
+        found = F.count_if((F.col(LABEL) == 1) & (margin > 0))
+        return F.when(F.count(terms) > 0, F.coalesce(F.try_divide(found.cast("double"), F.count_if(F.col(LABEL) == 1)), F.lit(0.0)))
+
+    tested = scored.groupBy("week").agg(F.count("*").alias("test_rows"), F.count_if(F.col(LABEL) == 1).alias("failures"),
+                                        recall("own").alias("recall"), recall("previous").alias("previous_recall"))
+    sizes = rows.groupBy("week").agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)  # one row per week
+    trained = sizes.select("week", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("train_rows"))
+    return tested.join(trained, "week").select(
+        F.timestamp_micros(F.col("week") * WEEK + FIRST_MONDAY).alias("retrained_at"), "train_rows", "test_rows", "failures",
+        "recall", "previous_recall")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Scores of a fitted logistic model before saving and after loading it in a new session."""
     train, test = splits(spark, data_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensor_risk.session import run_folder
+
 # CSV options that keep values exact: white space is data, timestamps keep
 # microseconds and an empty string stays distinct from null.
 CSV_OPTIONS = {
@@ -55,3 +57,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column, replacing an earlier run."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder that all executors share and read back, for steps that use it more than once."""
+    path = run_folder(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -32,6 +32,27 @@ def start_windowed(stream: DataFrame, aggregate, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+def alert_hours(preds: DataFrame, hours: int = 24, parts: int = 8) -> DataFrame:
+    """Alerts and the newest prediction time per UTC hour, as keyed state of the stream.
+
+    The watermark follows the newest prediction line by ``hours``. State of
+    older hours is dropped, and so are lines that arrive too late for the
+    feed. An hour is dealt over ``parts`` keys, so none holds all its alerts.
+    """
+    alert = F.when(F.col("prediction") == 1, F.struct(
+        "event_id", "ts", F.col("input_id").alias("MachineID"), F.col("probability").alias("RiskScore")))
+    return (preds.withWatermark("ts", f"{hours} hours")
+            .groupBy(F.window("ts", "1 hour"), F.pmod(F.xxhash64("event_id"), F.lit(parts)).alias("part"))
+            .agg(F.max("ts").alias("last_ts"), F.collect_list(alert).alias("alerts"))
+            .select(F.col("window.start").alias("window_start"), "part", "last_ts", "alerts"))
+
+
+def current_alerts(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """The feed: alerts of the ``hours`` before the newest prediction line."""
+    newest = hourly.select(F.max("last_ts")).scalar()
+    return hourly.select(F.inline("alerts")).where(F.col("ts") > newest - F.make_interval(hours=F.lit(hours)))
+
+
 def current_windows(spark: SparkSession, out_dir: str, key: list | None = None) -> DataFrame:
     """Latest value of every window across the micro-batch folders."""
     key = key or ["window_start"]

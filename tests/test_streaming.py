@@ -41,3 +41,23 @@ def test_stream_scoring_equals_batch_and_restart_adds_nothing(spark, sf001, tmp_
     assert again.count() == first.count()
     counts = spark.read.parquet(os.path.join(work, "out", "counts"))
     assert counts.agg(F.sum("processed_count")).first()[0] == batch.count()
+
+
+def test_alert_feed_after_late_lines_and_a_restart(spark, sf001, tmp_dir):
+    from sensor_risk.streaming.aggregates import alert_hours, current_alerts
+    logs = read_table(spark, sf001, "handler_logs").where(F.col("message").contains("PREDICTION"))
+    ordered = logs.withColumn("_part", F.ntile(6).over(Window.orderBy("ingestion_time"))).persist()
+    src, work = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "work")
+
+    def feed():
+        stream = spark.readStream.schema(HANDLER_LOGS).option("maxFilesPerTrigger", 1).parquet(src)
+        return current_alerts(SA.run_to_end(stream, lambda s: alert_hours(L.parse_prediction_log(s)), work, ["window_start", "part"]))
+
+    for stop in (3, 4, 6):  # each run resumes where the one before it stopped
+        for part in range(1, 7):
+            if {3: 1, 4: 4, 6: 5}[stop] <= part <= stop:
+                ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(src)
+        got = sorted(map(tuple, feed().collect()))
+        seen = ordered.where(F.col("_part") <= stop).drop("_part")
+        assert got and got == sorted(map(tuple, L.recent_alerts(L.parse_prediction_log(seen)).collect()))
+    ordered.unpersist()

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sensor_risk.functions.model import RiskFormula
-from sensor_risk.operators import training as TR, trees
+from sensor_risk.operators import prepare as P, training as TR, trees
 from sensor_risk.operators.logistic import fit_many
 from sensor_risk.operators.models import load_model, save_model
 from sensor_risk.operators.scoring import score
-from sensor_risk.plans import serving as serving_jobs, streams, training
+from sensor_risk.plans import backfill, serving as serving_jobs, streams, training
 from sensor_risk.plans.readings import prepared_split
 from sensor_risk.schemas import FEATURES, LABEL
+from sensor_risk.sources.tables import read_table
 
 
 def newton_logistic(X, y, s, C):
@@ -62,6 +66,40 @@ def test_logistic_model_without_a_class_has_no_terms(spark):
     assert np.isnan(fit_many(rows, [1.0])).all()
 
 
+def test_backtest_equals_separate_fits(spark, sf0001, tmp_dir):
+    got = {r.retrained_at: tuple(r)[1:] for r in training.weekly_retrain_backtest(spark, sf0001).collect()}
+    rows = [r for r in read_table(spark, sf0001, "readings").where(P.accepted_condition()).select(*P.prepared_columns(), "ts").collect()]
+    week = dt.timedelta(days=7)
+
+    def recall(at, tested):
+        own = [r for r in rows if r.ts < at]
+        y = np.array([float(r.Machine_failure) for r in own])
+        if not 0 < y.sum() < len(y):
+            return None
+        X = np.array([[float(r[f]) for f in FEATURES] for r in own])
+        X = X - (middle := X.mean(0))
+        terms = newton_logistic(X, y, np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum()))), 1.0)
+        found = [np.dot([r[f] for f in FEATURES] - middle, terms[:-1]) + terms[-1] > 0 for r in tested if r.Machine_failure == 1]
+        return sum(found) / len(found) if found else 0.0
+
+    at = dt.datetime(2025, 1, 6, 8)
+    want = {}
+    while at < dt.datetime(2025, 6, 1):
+        tested = [r for r in rows if at <= r.ts < at + week]
+        if tested and recall(at, tested) is not None:
+            want[at] = (sum(r.ts < at for r in rows), len(tested), sum(r.Machine_failure for r in tested), recall(at, tested), recall(at - week, tested))
+        at += week
+    assert len(got) >= 3 and got == want
+
+
+def test_backfill_runs_again_without_adding_rows(spark, sf0001, tmp_dir):
+    first = backfill.backfill_predictions(spark, sf0001, store=f"{tmp_dir}/store").count()
+    assert first > 0 and backfill.backfill_predictions(spark, sf0001, store=f"{tmp_dir}/store").count() == first
+    with pytest.raises(LookupError, match="no Production version"):
+        backfill.backfill_predictions(spark, sf0001, store=f"{tmp_dir}/other", name="unknown")
+    assert not os.path.exists(f"{tmp_dir}/other")
+
+
 def exhaustive_tree(rows, labels, depth):
     """Gini tree by trying every value of every feature; nested (feature, value, left, right) or a share of ones."""
     def impurity(y):
