@@ -29,10 +29,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, model_path: str |
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, decode it again and give digests of both, to compare tokenized corpora."""
-    model_path = model_path or pieces.default_model()
-    encoded = read(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model_path).alias("ids"))
-    decoded = encoded.withColumn("decoded", pieces.decode("ids", model_path))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encoded_texts(docs, model_path or pieces.default_model()).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -42,11 +40,10 @@ def duplicate_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.9
     return vectors.near_duplicates(read(spark, data_dir, "embeddings"), threshold)
 
 
-def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_mixture(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Words that a mix of the sources takes of every document."""
     docs = read(spark, data_dir, "documents")
-    sized = docs.select("doc_id", "source", mixture.word_count("text").alias("size"))
-    return mixture.with_copies(sized, mixture.mixing_rules(docs)).select(
+    return mixture.with_copies(mixture.sized_documents(docs, seed), mixture.mixing_rules(docs, seed=seed)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

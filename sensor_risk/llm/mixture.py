@@ -1,8 +1,9 @@
 """Mix sources to target weights by Pareto order sampling of whole documents.
 
 A source's target asks for a number of copies per document. The whole part
-is taken of every document; for the rest, documents are ranked by random
-odds divided by their inclusion odds and taken in that order until the
+is taken of every document. The rest is a sample in which longer documents
+have better chances, as they hold more connected text: documents are ranked by
+random odds divided by their inclusion odds and taken in that order until the
 source's words are reached. The ranking is cut with histograms, so no task
 ever holds a source.
 """
@@ -48,13 +49,45 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def pareto_rank(key: Column, inclusion: Column, seed: int) -> Column:
+def pareto_rank(draw: Column, inclusion: Column) -> Column:
     """Random odds over inclusion odds, mapped from (0, inf) into (0, 1)."""
-    draw = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = draw / (1 - draw) * (1 - inclusion) / inclusion
     return F.when(inclusion > 0, odds / (1 + odds)).otherwise(F.lit(1.0))
 
 
+def _chance_weight() -> Column:
+    return F.sqrt(F.col("size") + 1.0)
+
+
+def _inclusion() -> Column:
+    """A document's chance of one more copy: in proportion to its weight, certain from one on."""
+    return F.least(F.lit(1.0), F.col("unit") * _chance_weight())
+
+
+def sized_documents(docs: DataFrame, seed: int, *keep: Column) -> DataFrame:
+    """Documents as (keep.., doc_id, source, size, draw); those without an id draw by their text."""
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    draw = (F.pmod(key, F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return docs.select(*keep, "doc_id", "source", word_count("text").alias("size"), draw.alias("draw"))
+
+
+def chance_units(sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(source, unit): the factor at which the chances of a source's documents add up to its ``wanted`` words.
+
+    Documents are summed up by size first. Going down from the longest, those
+    whose chance would exceed one are certain; the others share what is left.
+    """
+    sizes = sized.groupBy("source", "size").agg((F.count("*") * F.col("size")).alias("words"))
+    longer = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    rest = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    shared = (sizes.withColumn("certain_words", F.coalesce(F.sum("words").over(longer), F.lit(0)))
+              .withColumn("mass", F.sum(F.col("words") * _chance_weight()).over(rest)))
+    wanted = wanted.withColumnRenamed("source", "s")
+    unit = F.greatest(F.lit(0.0), F.try_divide(F.col("wanted") - F.col("certain_words"), F.col("mass")))
+    return (shared.join(wanted, F.col("source").eqNullSafe(F.col("s"))).withColumn("unit", unit)
+            .where(F.col("unit") * _chance_weight() <= 1).groupBy(F.col("source").alias("s")).agg(F.max_by("unit", "size").alias("unit")))
+
+
 def _copies() -> Column:
     """Copies that the target asks for: the whole part is certain, the rest is the chance of one more."""
     return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -66,14 +99,15 @@ def mixing_rules(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
 
     Documents are (doc_id, source, text); their size is their number of words.
     """
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    sized = stored(sized_documents(docs, seed), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rules = stored(targets.select("*", F.floor(_copies()).cast("int").alias("certain"),
-                                  (_copies() - F.floor(_copies())).alias("inclusion")), "targets")
-    ranked = (_with_rules(sized, rules)
-              .withColumn("rank", pareto_rank(F.col("doc_id"), F.col("inclusion"), seed))
-              .withColumn("step", F.floor(F.col("rank") * STEPS)))
     wanted = F.col("target") - F.col("certain") * F.col("source_size")
+    whole = stored(targets.withColumn("certain", F.floor(_copies()).cast("int")), "whole-copies")
+    units = chance_units(sized, whole.select("source", wanted.alias("wanted")))
+    rules = stored(whole.join(units, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+                   .withColumn("unit", F.coalesce("unit", F.lit(0.0))), "targets")
+    ranked = (_with_rules(sized, rules).withColumn("rank", pareto_rank(F.col("draw"), _inclusion()))
+              .withColumn("step", F.floor(F.col("rank") * STEPS)))
 
     # Words before each step of the order; the step in which the wanted words are reached is looked at row by row.
     earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,26 +134,26 @@ def _with_rules(docs: DataFrame, rules: DataFrame) -> DataFrame:
     return docs.join(rules, docs["source"].eqNullSafe(rules["rule_source"]), "left").drop("rule_source")
 
 
-def with_copies(sized: DataFrame, rules: DataFrame, seed: int = 1) -> DataFrame:
-    """Add source_size, target and ``copies``, the times each (doc_id, source, size) row is taken.
+def with_copies(sized: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add source_size, target and ``copies``, the times each row of ``sized_documents`` is taken.
 
     The answer depends on the row and its source's rule only, so reruns agree
     and repeated rows are treated alike. Documents without words count as
-    size 0; they are copied like the others of their source.
+    size 0 and have the smallest chance of their source.
     """
-    rank = pareto_rank(F.col("doc_id"), F.col("inclusion"), seed)
+    rank = pareto_rank(F.col("draw"), _inclusion())
     step = F.floor(rank * STEPS)
     more = (step < F.col("last_step")) | ((step == F.col("last_step"))
                                           & (F.struct(rank.alias("rank"), "doc_id", "size") <= F.col("cut")))
-    copies = F.col("certain") + F.when((F.col("inclusion") > 0) & more, 1).otherwise(0)
+    copies = F.col("certain") + F.when((F.col("unit") > 0) & more, 1).otherwise(0)
     return (_with_rules(sized, rules).withColumn("copies", copies)
-            .drop("certain", "inclusion", "last_step", "cut"))
+            .drop("certain", "unit", "draw", "last_step", "cut"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
         seed: int = 1) -> DataFrame:
     """The mixture itself: every document's row as often as it is taken, columns unchanged."""
     rules = mixing_rules(docs, weights, share, most, seed)
-    row = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    return (with_copies(row, rules, seed).where("copies > 0")
+    row = sized_documents(docs, seed, F.struct("*").alias("row"))
+    return (with_copies(row, rules).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -15,7 +15,9 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from sensor_risk.llm.recent import Recent
 
@@ -23,6 +25,7 @@ BLANK = "▁"
 # Spaces lead a word; a line feed stands alone, as no piece holds one.
 CUTS = re.compile(r" *[^ \n]+|\n| +")
 LONG_CUT = 64
+SLICE = 4 << 20
 NEVER = float("inf")
 
 
@@ -98,7 +101,7 @@ class PieceCodec:
         return symbols
 
     def _encode_cut(self, cut: str) -> list[int]:
-        if len(cut) > 2 and cut[-2:] not in self.inner:  # no piece joins the last two characters
+        if len(cut) > 2 and cut[-2:].replace(" ", BLANK) not in self.inner:  # no piece joins the last two characters
             return self._encode_word(cut[:-1]) + self._encode_word(cut[-1])
         return self._encode_word(cut)
 
@@ -114,12 +117,14 @@ class PieceCodec:
         return ids
 
     def learn(self, cuts: list[str]) -> None:
-        """Encode new cuts and compare them with the library, whose ids count where the two differ."""
+        """Encode new cuts by the agenda; the library has to give the same ids."""
         cuts = list(self.known.absent(cuts))
         # A leading line feed keeps the library from adding its own space to the cut.
         for cut, checked in zip(cuts, self.library.encode(["\n" + c for c in cuts], num_threads=1)):
             ids = self._encode_cut(cut)
-            self.known[cut] = np.array(ids if ids == checked[2:] else checked[2:], np.int32).tobytes()
+            if ids != checked[2:]:
+                raise ValueError(f"{cut!r} is encoded as {ids}, but by the library as {checked[2:]}")
+            self.known[cut] = np.array(ids, np.int32).tobytes()
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
@@ -143,30 +148,24 @@ def codec(model_path: str) -> PieceCodec:
     return PieceCodec(model_path)
 
 
-def encode(text: str | Column, model_path: str) -> Column:
-    """Ids of each whole text as the library gives them, without begin or end ids.
+def encoded_texts(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``ids``, those of each whole text, and ``decoded``, the text that they give back.
 
-    Null and empty texts have no ids. Control strings inside a text are
-    ordinary text. Texts are encoded alone.
+    Ids are as the library gives them, without begin or end ids. Null and
+    empty texts have no ids. Control strings inside a text are ordinary text.
+    One pass encodes and decodes, a few megabytes of text at a time.
     """
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = list(codec(model_path).encode_batch(texts.to_pylist()))
-            ends = np.cumsum([0, *map(len, rows)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.concatenate(rows) if rows else [], pa.int32()))
-
-    return ids.asNondeterministic()(text)
-
-
-def decode(ids: str | Column, model_path: str) -> Column:
-    """Text of each id list; a null list gives null."""
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            yield pa.array([codec(model_path).decode(values[a:b].tolist()) if ok else None
-                            for a, b, ok in zip(ends[:-1], ends[1:], lists.is_valid().to_numpy(False))], pa.string())
-
-    return text.asNondeterministic()(ids)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = codec(model_path)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            slices = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64)) // SLICE, prepend=-1))
+            for a, b in zip(slices.tolist(), [*slices[1:].tolist(), len(batch)]):
+                part = batch.slice(a, b - a)
+                rows = list(model.encode_batch(part["text"].to_pylist()))
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows)))
+                decoded = pa.array([model.decode(row.tolist()) for row in rows], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, decoded], [*part.schema.names, "ids", "decoded"])
+
+    schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return docs.mapInArrow(encode, schema)

@@ -22,7 +22,7 @@ TREES = 4
 LEVELS = 24
 LEAF = 512
 CUTS = [i / 20 for i in range(2, 19)]
-# Share of a node that may lie in the spill of its best split; denser nodes are leaves.
+# Share of a node that may lie in the spill of a split; denser nodes are leaves.
 MOST_SPILL = 0.4
 
 
@@ -45,7 +45,7 @@ def grow_forest(vectors: DataFrame, threshold: float, seed: int = 5) -> DataFram
 
     The half width of the spill is that of a typical projected distance of two
     vectors at the threshold. Splits are chosen from quantiles of all vectors
-    of a node, so that as few as possible lie in the spill.
+    of a node: the one nearest to the middle that leaves few enough in the spill.
     """
     distance = math.sqrt(2 - 2 * threshold)
 
@@ -74,9 +74,11 @@ def grow_forest(vectors: DataFrame, threshold: float, seed: int = 5) -> DataFram
         options = F.transform("cuts", lambda cut, i: F.struct(
             F.aggregate("cuts", F.lit(0.0), lambda n, other: n + F.when(F.abs(other - cut) <= 1, 1.0).otherwise(0.0)).alias("spill"),
             F.abs(i - len(CUTS) // 2).alias("uneven"), cut.alias("cut")))
-        best = F.array_min(options)
+        # The most even split that the spill allows; no split where all spill too much.
+        allowed = F.filter(options, lambda o: o["spill"] <= MOST_SPILL * len(CUTS))
+        best = F.array_min(F.transform(allowed, lambda o: F.struct(o["uneven"], o["spill"], o["cut"])))
         splits = (nodes.where(F.col("count") > LEAF).select(F.col("node").alias("parent"), best.alias("best"))
-                  .where(F.col("best.spill") <= MOST_SPILL * len(CUTS)).select("parent", F.col("best.cut").alias("cut")))
+                  .where("best is not null").select("parent", F.col("best.cut").alias("cut")))
         at = stored(rows.join(splits, rows["node"] == splits["parent"], "left").drop("parent"), "level")
         leaves.append(at.where("cut is null").select("id", "node"))
         side = F.array_compact(F.array(F.when(place <= F.col("cut") + 0.5, F.lit("0")),

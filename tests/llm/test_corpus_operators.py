@@ -90,11 +90,26 @@ def test_vector_links_equal_brute_force(spark):
     assert np.mean([got[i][1] == want[i] for i in got]) > 0.99
 
 
+def shared_targets(sizes):
+    """Targets one step at a time: whatever a full source leaves goes to the others by weight."""
+    order = sorted((s for s in sizes if s is not None)) + ([None] if None in sizes else [])
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    full = set()
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        free = sum(weight[s] for s in sizes if s not in full)
+        targets = {s: 2.0 * sizes[s] if s in full else left * weight[s] / free for s in sizes}
+        over = {s for s in sizes if s not in full and targets[s] > 2 * sizes[s]}
+        if not over:
+            return targets
+        full |= over
+
+
 def test_mixture_meets_targets_and_repeats(spark):
     draw = random.Random(5)
     rows = [(i, f"s{i % 4}" if i % 9 else None, " ".join(["w"] * draw.randint(0, 60)), i) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies long")
-    sized = docs.select("doc_id", "source", mixture.word_count("text").alias("size"))
+    sized = mixture.sized_documents(docs, 1)
     rules = mixture.mixing_rules(docs)
     taken = [tuple(r) for r in mixture.with_copies(sized, rules).select("doc_id", "source", "size", "source_size", "target", "copies").collect()]
     total = collections.Counter()
@@ -103,7 +118,11 @@ def test_mixture_meets_targets_and_repeats(spark):
         total[source] += size * copies
     for source, size, target in {(r[1], r[3], r[4]) for r in taken}:
         assert target <= 2 * size and abs(total[source] - target) <= 60
-    assert sum({r[1]: r[4] for r in taken}.values()) == pytest.approx(1.5 * sum(r[2] for r in taken))
+    assert {r[1]: r[4] for r in taken} == pytest.approx(shared_targets({r[1]: r[3] for r in taken}))
+    # Longer documents get a copy more than others of their source more often.
+    least = {source: min(r[5] for r in taken if r[1] == source) for _, source, *_ in taken}
+    extra = {long: [r[5] - least[r[1]] for r in taken if r[2] > 0 and (r[2] > 30) == long] for long in (False, True)}
+    assert sum(extra[True]) / len(extra[True]) > 1.2 * sum(extra[False]) / len(extra[False]) > 0
     mixed = mixture.mix(docs.repartition(5))
     assert mixed.columns == docs.columns and mixed.count() == sum(r[5] for r in taken)
     assert mixture.mix(docs.limit(0)).count() == 0
@@ -112,7 +131,7 @@ def test_mixture_meets_targets_and_repeats(spark):
 def test_unequal_inclusion_chances_are_met(spark):
     from pyspark.sql import functions as F
     rows = spark.range(20000).withColumn("p", F.when(F.col("id") % 2 == 0, 0.2).otherwise(0.6))
-    first = rows.withColumn("rank", mixture.pareto_rank(F.col("id"), F.col("p"), 1)).orderBy("rank").limit(8000)
+    first = rows.withColumn("rank", mixture.pareto_rank((F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 0.5) / (1 << 30), F.col("p"))).orderBy("rank").limit(8000)
     assert first.where("p = 0.2").count() == pytest.approx(2000, rel=0.06)
 
 

@@ -35,18 +35,25 @@ def test_pieces_equal_the_library_both_ways(docs, texts):
     from sentencepiece import SentencePieceProcessor
     model = pieces.default_model()
     library = SentencePieceProcessor(model_file=model)
-    rows = docs.select("doc_id", pieces.encode("text", model).alias("ids")).withColumn("back", pieces.decode("ids", model)).collect()
+    rows = pieces.encoded_texts(docs.select("doc_id", "text"), model).withColumnRenamed("decoded", "back").collect()
     for row in rows:
         want = library.encode(texts[row.doc_id] or "")
         assert row.ids == want and row.back == library.decode(want)
 
 
 def test_long_and_short_agendas_merge_alike():
-    codec = pieces.codec(pieces.default_model())
+    codec = pieces.PieceCodec(pieces.default_model())
     word = "internationalization" * 3
     assert codec._merge_short(list(word)) == codec.merge(word + "\x00" * 40)[:len(codec._merge_short(list(word)))]
 
 
+def test_wrong_merges_are_noticed():
+    codec = pieces.PieceCodec(pieces.default_model())
+    codec.merge = codec._merge_short = list
+    with pytest.raises(ValueError, match="library"):
+        list(codec.encode_batch(["some ordinary words"]))
+
+
 def test_token_counts_equal_a_unigram_model_of_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
     model = sentencepiece_model_pb2.ModelProto()
