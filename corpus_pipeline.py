@@ -37,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    model = pieces.default_model()
-    encoded = docs.select("doc_id", "lang", "source", "text", pieces.encode("text", model).alias("ids"))
-    return encoded.withColumn("decoded", pieces.decode("ids", model)).select(
+    encoded = pieces.encoded_texts(docs.select("doc_id", "lang", "source", "text"), pieces.default_model())
+    return encoded.select(
         "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
