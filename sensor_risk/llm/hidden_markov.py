@@ -9,13 +9,13 @@ training word counts, and the likelihood of a text is exact.
 from __future__ import annotations
 
 import math
-from typing import Iterator, NamedTuple
+from typing import Iterator, NamedTuple, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sensor_risk.llm.storage import BLOCK, counter_blocks, stored, sum_blocks
+from sensor_risk.llm.storage import BLOCK, counter_blocks, drop, stored, sum_blocks
 from sensor_risk.llm.words import LOWER, Chunk, Words, mixed, per_text, span_hashes, split_words, text_chunks
 
 OWN_CLASSES = 4095
@@ -138,14 +138,21 @@ def log_likelihood(model: Model, classes: np.ndarray, start: np.ndarray) -> np.n
 
 
 def expected_counts(model: Model, classes: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions, flattened, over pieces of at most PIECE tokens."""
+    """Baum-Welch counts of starts, moves and emissions, flattened.
+
+    Texts are cut every PIECE tokens. Only a text's first piece counts as a
+    start; the others begin in the states that the model is in on average.
+    """
     cuts = [np.arange(a, b, PIECE) for a, b in zip(start[:-1], start[1:])]
+    opens = np.isin(np.concatenate(cuts), start[:-1]) if cuts else np.zeros(0, bool)
     start = np.append(np.concatenate(cuts), start[-1]) if cuts else start
+    usual = np.linalg.matrix_power(model.move, 64)[0]
     order, running = _steps(start)
     first, states = start[:-1][order], len(model.start)
+    opens = opens[order]
     forward, scales, codes = [], [], []
     for step, count in enumerate(running):
-        state = np.broadcast_to(model.start, (count, states)) if not step else forward[-1][:count] @ model.move
+        state = np.where(opens[:count, None], model.start, usual) if not step else forward[-1][:count] @ model.move
         codes.append(classes[first[:count] + step])
         state = state * model.emit[codes[-1]]
         scales.append(state.sum(1, keepdims=True))
@@ -159,7 +166,7 @@ def expected_counts(model: Model, classes: np.ndarray, start: np.ndarray) -> np.
             back[:len(later)] = later @ model.move.T
         share.append(forward[step] * back)
         later = model.emit[codes[step]] * back / scales[step]
-    starts = share[-1].sum(0) if share else np.zeros(states)
+    starts = share[-1][opens].sum(0) if share else np.zeros(states)
     code, weight = np.concatenate([*codes[::-1], np.zeros(0, np.int64)]), np.concatenate([*share, np.zeros((0, states))])
     emitted = np.stack([np.bincount(code, weight[:, s], CLASSES) for s in range(states)], 1)
     return np.concatenate([starts, (moves * model.move).ravel(), emitted.ravel()])
@@ -180,39 +187,43 @@ def _sequences(texts: pa.Array, known: Vocabulary) -> Iterator[tuple[np.ndarray,
         yield class_sequences(words, *look_up(names, known), endings, known)
 
 
-def train(docs: DataFrame, states: int = 8, first_texts: int = 800, first_rounds: int = 25, rounds: int = 2,
-          seed: int = 3) -> tuple[Model, Vocabulary, DataFrame]:
-    """Learn from all (doc_id, text) rows.
+def train(docs: DataFrame, states: int = 8, schedule: Sequence[tuple[float, int]] = ((1 / 64, 16), (1 / 8, 4), (1, 2)),
+          least_texts: int = 1000, seed: int = 3) -> tuple[Model, Vocabulary, DataFrame]:
+    """Learn from all (doc_id, text) rows by Baum-Welch rounds whose counts Spark adds up.
 
-    States are first told apart on about ``first_texts`` texts, chosen by a
-    hash of their id; then ``rounds`` Baum-Welch rounds add up the counts of
-    all texts over all partitions.
+    ``schedule`` lists (share, rounds): states are told apart on shares of the
+    texts, chosen by a hash of their id, that grow with the corpus, and
+    settled on all of them. Where a share has fewer than ``least_texts``
+    texts, so many are taken. Only counts reach the driver.
     """
     counts = count_words(docs)
     known = vocabulary(counts, docs.count())
-    share = min(1.0, first_texts / max(known.texts, 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", "text")
-    parts = list(_sequences(sample.toArrow().sort_by("doc_id")["text"].combine_chunks(), known)) if known.texts else []
-    draw = np.random.RandomState(seed)
-    size = states + states * states + CLASSES * states
-    frequency = sum((np.bincount(c, minlength=CLASSES) for c, _ in parts), np.zeros(CLASSES))
-    sticky = np.eye(states) * 50 + 1
-    model = next_model(np.concatenate([np.ones(states), sticky.ravel(),
-                                       (frequency[:, None] * draw.uniform(0.5, 1.5, (CLASSES, states))).ravel()]), states)
-    for _ in range(first_rounds if parts else 0):
-        model = next_model(sum(expected_counts(model, *p) for p in parts), states)
     shared = docs.sparkSession.sparkContext.broadcast(known)
+    size = states + states * states + CLASSES * states
     room = -(-size // BLOCK) * BLOCK
-    for _ in range(rounds if known.texts else 0):
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(room)
-            for batch in batches:
-                for sequences in _sequences(batch["text"], shared.value):
-                    total[:size] += expected_counts(model, *sequences)
-            yield counter_blocks(np.rint(total * FIXED))
-
-        summed = sum_blocks(docs.select("text").mapInArrow(expect, "block int, counters binary"), room)
-        model = next_model(summed[:size] / FIXED, states)
+    frequency = np.zeros(CLASSES)
+    frequency[:min(OWN_CLASSES, len(known.counts))] = np.sort(known.counts)[::-1][:OWN_CLASSES]
+    frequency[END], frequency[END + 1:] = known.texts, known.ending_mass
+    sticky = np.eye(states) * 50 + 1
+    noise = np.random.RandomState(seed).uniform(0.5, 1.5, (CLASSES, states))
+    model = next_model(np.concatenate([np.ones(states), sticky.ravel(), (frequency[:, None] * noise).ravel()]), states)
+    texts = docs.select("doc_id", "text")
+    for share, rounds in schedule if known.texts else ():
+        share = min(1.0, max(share, least_texts / known.texts))
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+        part = stored(texts.where(place < int(share * (1 << 20))).select("text"), "training-share") if share < 1 else texts.select("text")
+        for _ in range(rounds):
+            def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
+                total = np.zeros(room)
+                for batch in batches:
+                    for sequences in _sequences(batch["text"], shared.value):
+                        total[:size] += expected_counts(model, *sequences)
+                yield counter_blocks(np.rint(total * FIXED))
+
+            summed = sum_blocks(part.mapInArrow(expect, "block int, counters binary"), room)
+            model = next_model(summed[:size] / FIXED, states)
+        if share < 1:
+            drop(part)
     return model, known, counts
 
 

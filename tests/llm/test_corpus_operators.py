@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -188,6 +190,44 @@ def test_forward_recursion_sums_over_all_paths():
     assert got[1] == pytest.approx(math.log(want)) and got[0] == pytest.approx(math.log((start * emit[7]).sum()))
 
 
+def test_expected_counts_sum_over_all_paths():
+    draw = np.random.RandomState(2)
+    start, move = draw.dirichlet(np.ones(2)), draw.dirichlet(np.ones(2), 2)
+    emit = draw.dirichlet(np.ones(hidden_markov.CLASSES), 2).T
+    texts = [[5, 9, 5, 7], [9], [7, 5]]
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((hidden_markov.CLASSES, 2))
+    for text in texts:
+        paths = list(itertools.product((0, 1), repeat=len(text)))
+        chance = [start[p[0]] * math.prod(move[a, b] for a, b in zip(p, p[1:])) * math.prod(emit[c, s] for c, s in zip(text, p)) for p in paths]
+        for path, weight in zip(paths, np.array(chance) / sum(chance)):
+            starts[path[0]] += weight
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += weight
+            for c, s in zip(text, path):
+                emitted[c, s] += weight
+    got = hidden_markov.expected_counts(hidden_markov.Model(start, move, emit), np.concatenate(texts), np.array([0, 4, 5, 7]))
+    assert np.allclose(got, np.concatenate([starts, moves.ravel(), emitted.ravel()]))
+
+
+def test_base_scores_equal_brute_force(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choice("ab Ab c dé x\x0by".split(" ")) for _ in range(draw.randint(0, 30))) for _ in range(60)] + [None, "  ", "never seen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def tokens(text):
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
+
+    seen = collections.Counter(t for text in texts[:40] for t in tokens(text))
+    total = sum(seen.values())
+    model = hidden_markov.train(docs.where("doc_id < 40"), schedule=((0.5, 1), (1, 1)), least_texts=10)
+    for row in hidden_markov.score_texts(docs, *model).collect():
+        own = tokens(texts[row.doc_id])
+        want = sum(math.log10((seen[t] + 1) / (total + len(seen) + 1)) for t in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(seen[t] > 0 for t in own), total)
+        assert row.base_score == pytest.approx(want)
+
+
 def test_language_model_beats_independent_words(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
     held = docs.where("doc_id % 5 = 0").union(spark.createDataFrame([(-1, None), (-2, "")], docs.schema))
