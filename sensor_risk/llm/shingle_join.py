@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from sensor_risk.llm.components import components
-from sensor_risk.llm.storage import counter_blocks, stored, sum_blocks
+from sensor_risk.llm.storage import counter_blocks, drop, stored, sum_blocks
 from sensor_risk.llm.words import LOWER, mixed, span_hashes, split_words, text_chunks, windows
 
 SHINGLE_WORDS = 5
@@ -133,18 +133,21 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([*prefixes, np.zeros(0, np.uint64)])))],
                 ["doc_id", "set", "size", "prefix"])
 
-    indexed = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                     .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
-    rows = indexed.select("set", F.explode("prefix").alias("member")).repartition("member")
+    prefixes = stored(docs.select(F.col("doc_id").cast("long"), "text")
+                      .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
+    indexed = stored(prefixes.drop("prefix"), "sets")
+    rows = prefixes.select("set", F.explode("prefix").alias("member")).repartition("member")
     groups = rows.groupBy("member").agg(F.min("set").alias("least"), F.max("set").alias("last")).where("least < last")
     sizes = indexed.where("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
     shared = stored(rows.join(groups.select("member"), "member").distinct().join(sizes, "set"), "shared")
+    drop(prefixes)
     # The head of a member is its set with the most shared members: copies that
     # were changed in different places resemble their original most.
     degree = shared.groupBy("set").agg(F.count("*").alias("degree"))
     heads = shared.select("set", "member").join(degree, "set").groupBy("member").agg(
         F.max(F.struct("degree", "set"))["set"].alias("head"))
-    shared = stored(shared.join(heads, "member"), "heads")
+    headless, shared = shared, stored(shared.join(heads, "member"), "heads")
+    drop(headless)
 
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
@@ -183,16 +186,18 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         both = pairs.join(side(filters, "a"), "a").join(side(filters, "b"), "b")
         for part in filters.columns[1:]:
             both = both.where(F.arrays_overlap(f"a_{part}", f"b_{part}"))
-        both = stored(both.select("a", "b").distinct(), "candidates")
+        both = candidates = stored(both.select("a", "b").distinct(), "candidates")
         wanted = both.select(F.col("a").alias("set")).union(both.select("b")).distinct()
         sets = reread(wanted.join(sizes, "set").select("set", "doc_id"), [], "sets")
         both = both.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
         common = F.size(F.array_intersect("a_part0", "b_part0"))
-        return both.where(common * 100 >= (F.size("a_part0") + F.size("b_part0") - common) * percent).select("a", "b")
+        found = stored(both.where(common * 100 >= (F.size("a_part0") + F.size("b_part0") - common) * percent).select("a", "b"), "links")
+        drop(candidates, sets)
+        return found
 
     head_size = shared.where("set = head").select("member", F.col("size").alias("head_size"))
     offers = shared.where("set <> head").join(head_size, "member").where(sized("size", "head_size"))
-    links = stored(linked(offers.select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()), "links")
+    links = linked(offers.select(F.col("head").alias("a"), F.col("set").alias("b")).distinct())
     near = components(links)
 
     part = F.coalesce("component", "set")
@@ -205,6 +210,7 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     rest = others.select("member", F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("part").alias("b_part"))
     missed = apart.join(rest, "member").where((F.col("a_part") != F.col("b_part")) & sized("a_size", "b_size"))
     more = linked(missed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    drop(filters, shared, members)
     near = components(links.union(more))
 
     group = F.coalesce("component", "set")
