@@ -42,8 +42,8 @@ def duplicate_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.9
 
 def document_mixture(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Words that a mix of the sources takes of every document."""
-    docs = read(spark, data_dir, "documents")
-    return mixture.with_copies(mixture.sized_documents(docs, seed), mixture.mixing_rules(docs, seed=seed)).select(
+    sized = stored(mixture.sized_documents(read(spark, data_dir, "documents"), seed), "sizes")
+    return mixture.with_copies(sized, mixture.mixing_rules(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

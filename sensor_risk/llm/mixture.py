@@ -79,7 +79,7 @@ def chance_units(sized: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     sizes = sized.groupBy("source", "size").agg((F.count("*") * F.col("size")).alias("words"))
     longer = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    rest = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rest = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = (sizes.withColumn("certain_words", F.coalesce(F.sum("words").over(longer), F.lit(0)))
               .withColumn("mass", F.sum(F.col("words") * _chance_weight()).over(rest)))
     wanted = wanted.withColumnRenamed("source", "s")
@@ -93,13 +93,11 @@ def _copies() -> Column:
     return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
 
 
-def mixing_rules(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                 seed: int = 1) -> DataFrame:
+def mixing_rules(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """One row per source: its size, target, certain copies, and the last place in the order that gets one more.
 
-    Documents are (doc_id, source, text); their size is their number of words.
+    ``sized`` is a stored table of ``sized_documents``; it is read several times.
     """
-    sized = stored(sized_documents(docs, seed), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     wanted = F.col("target") - F.col("certain") * F.col("source_size")
     whole = stored(targets.withColumn("certain", F.floor(_copies()).cast("int")), "whole-copies")
@@ -153,7 +151,7 @@ def with_copies(sized: DataFrame, rules: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
         seed: int = 1) -> DataFrame:
     """The mixture itself: every document's row as often as it is taken, columns unchanged."""
-    rules = mixing_rules(docs, weights, share, most, seed)
+    rules = mixing_rules(stored(sized_documents(docs, seed), "sizes"), weights, share, most)
     row = sized_documents(docs, seed, F.struct("*").alias("row"))
     return (with_copies(row, rules).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -112,7 +112,7 @@ def test_mixture_meets_targets_and_repeats(spark):
     rows = [(i, f"s{i % 4}" if i % 9 else None, " ".join(["w"] * draw.randint(0, 60)), i) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies long")
     sized = mixture.sized_documents(docs, 1)
-    rules = mixture.mixing_rules(docs)
+    rules = mixture.mixing_rules(sized)
     taken = [tuple(r) for r in mixture.with_copies(sized, rules).select("doc_id", "source", "size", "source_size", "target", "copies").collect()]
     total = collections.Counter()
     for _, source, size, _, _, copies in taken:
