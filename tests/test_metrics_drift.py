@@ -108,6 +108,14 @@ def test_wasserstein_and_ks_match_numpy(spark):
     assert abs(approx.statistic - ks_want) <= max(0.005, 0.05 * ks_want)
 
 
+def test_values_are_not_dealt_by_column_to_be_binned(spark, capsys):
+    # Only planned, never run: tables this large would meet in one task per column.
+    ref = spark.range(10**10).select(F.col("id").alias("v"))
+    D.binned_histogram(ref, ref, ["v"], 1000).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_sketched_statistic_sees_a_narrow_cluster_move(spark):
     # A fifth of the values sit in a cluster that moves by far less than the spread of the rest.
     def table(at):
