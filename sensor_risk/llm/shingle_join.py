@@ -23,6 +23,7 @@ from sensor_risk.llm.words import LOWER, mixed, span_hashes, split_words, text_c
 SHINGLE_WORDS = 5
 ORDERS = 3
 COUNTERS = 1 << 22
+EXTRA_PERCENT = 10
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -95,6 +96,41 @@ def _marks(chosen: DataFrame) -> np.ndarray:
     return sum_blocks(chosen.select("doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
 
 
+def members_of_two_parts(sets: DataFrame) -> DataFrame:
+    """(set, part, member, sets) for the members that sets of more than one part hold, with the number of those sets."""
+    rows = sets.select("set", "part", F.explode("members").alias("member")).repartition("member")
+    common = rows.groupBy("member").agg(F.count("*").alias("sets"), F.min("part").alias("least"), F.max("part").alias("last"))
+    return rows.join(common.where("least < last").select("member", "sets"), "member")
+
+
+def pairs_between_parts(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) candidates among (set, part, size, members) rows: all similar pairs of different parts are there.
+
+    Members that only one part has cannot be shared with another, so they
+    come first in every set's order and the others follow, rare ones first.
+    A set similar to one at least as large shares one of its first
+    n - ceil(2 * t / (1 + t) * n) + 1 members with it. Copies that were changed
+    in different places hold only their own changes there, so a large group of
+    them meets in few pairs or none.
+    """
+    ordered = (members_of_two_parts(sets).groupBy("set", "part")
+               .agg(F.sort_array(F.collect_set(F.struct("sets", "member")))["member"].alias("common"))
+               .join(sets.select("set", "size"), "set")
+               .withColumn("most", F.size("common")).where(F.col("most") * 100 >= F.col("size") * percent))
+    ordered = stored(ordered, "ordered")
+
+    def first_members(name: str, share) -> DataFrame:
+        count = F.col("most") - F.ceil(F.col("size") * share[0] / share[1]) + 1
+        return ordered.where(count > 0).select(
+            F.explode(F.slice("common", 1, count.cast("int"))).alias("member"),
+            *(F.col(c).alias(f"{name}_{c}") for c in ("set", "part", "size", "most")))
+
+    small, large = first_members("a", (2 * percent, 100 + percent)), first_members("b", (percent, 100))
+    enough = F.least("a_most", "b_most") * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    return small.join(large, "member").where((F.col("a_part") != F.col("b_part")) & (F.col("a_size") <= F.col("b_size")) & enough).select(
+        F.greatest("a_set", "b_set").alias("a"), F.least("a_set", "b_set").alias("b")).distinct()
+
+
 def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each (doc_id, text) row.
 
@@ -152,31 +188,37 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
 
-    def reread(chosen: DataFrame, orders: list[int], name: str) -> DataFrame:
-        """One document of each chosen (set, doc_id) again: its prefixes under ``orders``, or its whole set for none.
-
-        Prefixes are cut to 32 bits each, as they only filter.
-        """
+    def reread(chosen: DataFrame, cuts: list, kind: str, name: str) -> DataFrame:
+        """One document of each chosen (set, doc_id) again: what each of ``cuts`` takes of its set."""
         marks = spark.sparkContext.broadcast(_marks(chosen))
+        number = np.int32 if kind == "int" else np.int64
 
         def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.filter(pa.array(marks.value[_mark(batch["doc_id"])]))
                 sets = [m for m in shingle_sets(batch["text"]) if len(m)]
-                parts = [[prefix(m, levels.value, k, percent).astype(np.uint32).view(np.int32) for m in sets] for k in orders]
-                lists = parts or [[m.view(np.int64) for m in sets]]
-                kind = np.int32 if parts else np.int64
+                lists = [[cut(m).view(number) for m in sets] for cut in cuts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_id(m) for m in sets], pa.int64())]
                     + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
-                                                pa.array(np.concatenate([*c, np.zeros(0, kind)]))) for c in lists],
+                                                pa.array(np.concatenate([*c, np.zeros(0, number)]))) for c in lists],
                     ["set", *(f"part{i}" for i in range(len(lists)))])
 
-        columns = [f"part{i} array<{'int' if orders else 'long'}>" for i in range(max(len(orders), 1))]
+        columns = [f"part{i} array<{kind}>" for i in range(len(cuts))]
         return stored(docs.select(F.col("doc_id").cast("long"), "text")
                       .mapInArrow(again, ", ".join(["set long", *columns])), name)
 
-    filters = reread(shared.select("set", "doc_id").distinct(), list(range(1, ORDERS)), "filters")
+    def whole(members: np.ndarray) -> np.ndarray:
+        return members
+
+    def short(order: int):
+        # Cut to 32 bits each, as they only filter.
+        return lambda members: prefix(members, levels.value, order, percent).astype(np.uint32)
+
+    def long_prefix(members: np.ndarray) -> np.ndarray:
+        return prefix(members, levels.value, 0, percent - EXTRA_PERCENT)
+
+    filters = reread(shared.select("set", "doc_id").distinct(), [short(k) for k in range(1, ORDERS)], "int", "filters")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that pass the other orders' filters and then the exact comparison."""
@@ -188,7 +230,7 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
             both = both.where(F.arrays_overlap(f"a_{part}", f"b_{part}"))
         both = candidates = stored(both.select("a", "b").distinct(), "candidates")
         wanted = both.select(F.col("a").alias("set")).union(both.select("b")).distinct()
-        sets = reread(wanted.join(sizes, "set").select("set", "doc_id"), [], "sets")
+        sets = reread(wanted.join(sizes, "set").select("set", "doc_id"), [whole], "long", "sets")
         both = both.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
         common = F.size(F.array_intersect("a_part0", "b_part0"))
         found = stored(both.where(common * 100 >= (F.size("a_part0") + F.size("b_part0") - common) * percent).select("a", "b"), "links")
@@ -202,15 +244,29 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     part = F.coalesce("component", "set")
     members = stored(shared.join(near.withColumnRenamed("node", "set"), "set", "left")
-                     .select("member", "head", "set", "size", part.alias("part")), "parts")
+                     .select("member", "head", "set", "size", "doc_id", part.alias("part")), "parts")
     heads = members.where("set = head").select("member", F.col("part").alias("head_part"))
     others = members.where("set <> head").join(heads, "member")
-    apart = others.where("part <> head_part").select("member", F.col("set").alias("a"), F.col("size").alias("a_size"),
-                                                     F.col("part").alias("a_part"))
-    rest = others.select("member", F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("part").alias("b_part"))
-    missed = apart.join(rest, "member").where((F.col("a_part") != F.col("b_part")) & sized("a_size", "b_size"))
-    more = linked(missed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    drop(filters, shared, members)
+    # Only where a set is apart from the head can two others still need a comparison.
+    unsettled = others.groupBy("member").agg(
+        F.min("part").alias("least"), F.max("part").alias("last"), F.max(F.col("part") != F.col("head_part")).alias("apart")
+    ).where("apart and least < last").select("member")
+    open_sets = stored(others.join(unsettled, "member").select("set", "size", "doc_id", "part").distinct(), "open")
+    drop(shared, members)
+
+    def with_members(chosen: DataFrame, table: DataFrame) -> DataFrame:
+        return chosen.join(table, "set").select("set", "part", "size", F.col("part0").alias("members"))
+
+    # Prefixes longer by a share e of each set have more than e of the smaller
+    # set in common, which rules out most sets that only share a passage.
+    longer = reread(open_sets, [long_prefix], "long", "longer")
+    enough = F.col("found") * 10000 > F.col("size") * percent * EXTRA_PERCENT
+    found = members_of_two_parts(with_members(open_sets, longer)).groupBy("set").agg(F.count("*").alias("found"))
+    close = stored(open_sets.join(found, "set").where(enough).drop("found"), "close")
+    drop(longer, open_sets)
+    sets = reread(close, [whole], "long", "sets")
+    more = linked(pairs_between_parts(with_members(close, sets), percent))
+    drop(filters, close, sets)
     near = components(links.union(more))
 
     group = F.coalesce("component", "set")

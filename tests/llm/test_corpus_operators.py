@@ -63,6 +63,17 @@ def test_shingle_components_equal_brute_force(spark):
     assert shingle_join.similar_components(docs.limit(0)).count() == 0
 
 
+def test_copies_changed_in_different_places_meet_in_few_pairs(spark):
+    # Each set replaces 60 of 500 members by its own: 78 % similar to the original, less to one another.
+    draw = np.random.RandomState(4)
+    sets = [np.r_[draw.permutation(500)[60:], 1000 * (i + 1) + np.arange(60)] for i in range(80)]
+    sets.append(np.r_[sets[0][5:], 7, 900000 + np.arange(4)])
+    rows = [(i, i, len(set(m.tolist())), sorted(set(m.tolist()))) for i, m in enumerate(sets)]
+    pairs = shingle_join.pairs_between_parts(
+        spark.createDataFrame(rows, "set long, part long, size int, members array<long>"), 80).collect()
+    assert (80, 0) in {(r.a, r.b) for r in pairs} and len(pairs) < 80
+
+
 def test_one_of_each_judges_rows_and_not_ids(spark):
     # Made-up texts: two different ones share an id, and copies come without one.
     a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
