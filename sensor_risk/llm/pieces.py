@@ -55,7 +55,7 @@ class PieceCodec:
         self.surface = [bytes([int(p[3:5], 16)]) if is_byte[i] else b"" if self.library.is_control(i)
                         else " ⁇ ".encode() if special[i] else p.replace(BLANK, " ").encode()
                         for i, p in enumerate(pieces)]
-        self.known = Recent(1_000_000)
+        self.known = Recent(700_000)
 
     def merge(self, text: str) -> list[str]:
         """Join adjacent symbols, best-scored pair first and leftmost among equals, until none is a piece."""

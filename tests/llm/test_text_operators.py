@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -47,6 +48,13 @@ def test_long_and_short_agendas_merge_alike():
     assert codec._merge_short(list(word)) == codec.merge(word + "\x00" * 40)[:len(codec._merge_short(list(word)))]
 
 
+def test_word_memory_of_a_worker_stays_small():
+    known = pieces.PieceCodec(pieces.default_model()).known
+    words = {f" {i:08}": np.arange(4, dtype=np.int32).tobytes() for i in range(10_000)}
+    each = (sys.getsizeof(words) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in words.items())) / len(words)
+    assert 2 * known.most * each < 250e6
+
+
 def test_wrong_merges_are_noticed():
     codec = pieces.PieceCodec(pieces.default_model())
     codec.merge = codec._merge_short = list
