@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
-from typing import Iterable, Iterator
+from itertools import chain
+from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sensor_risk.llm.recent import Recent
 from sensor_risk.llm.storage import BLOCK, counter_blocks, sum_blocks
+from sensor_risk.llm.words import slices
 
 BLOCK_IDS = 1 << 20
+JOINED = 1000
 STOPS = b".,;:!?*#$%&|()\"<>-"
 BLOCKS = ("shard int, position long, doc_ids array<long>, lengths array<int>, control binary, data binary")
 
@@ -59,39 +62,44 @@ class WordEncoder:
         self.library = Tokenizer.from_file(path)
         if self._ids("Ab c.,") != [*self._ids("ab"), *self._ids("c"), *self._ids(".,")]:
             raise ValueError("this tokenizer does not encode words independently")
+        suffix = self.library.model.end_of_word_suffix
+        size = self.library.get_vocab_size()
+        # Without a suffix no id is known to end a word, so each word is encoded alone.
+        self.last = np.array([bool(suffix) and (self.library.id_to_token(i) or "").endswith(suffix) for i in range(size)])
         self.known = Recent(400_000)
 
     def _ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: Iterable[bytes]) -> None:
-        """Encode words that are new; words of letters only form one text, split again by word number."""
+        """Encode words that are new; words of letters only form texts, split again after each id that ends a word."""
         fresh = self.known.absent(words)
         plain = [w for w in fresh if w.decode().isalpha()]
-        found = self.library.encode(" ".join([w.decode() for w in plain]), add_special_tokens=False)
-        ids, number = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-        ends = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(ids)]
-        if plain and len(ends) == len(plain) + 1:
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(plain, ends[:-1].tolist(), ends[1:].tolist()))
-            fresh = fresh.difference(plain)
-        for word in fresh:
-            self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit integers."""
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            parts = {}
-            for word in self.known.absent(words):
-                stem = word.rstrip(STOPS)
-                parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word,)
-            self._learn([p for own in parts.values() for p in own if p])
-            for word, own in parts.items():
-                self.known[word] = b"".join([self.known[p] for p in own if p])
-            return b"".join([self.known[w] for w in words])
+        for at in range(0, len(plain), JOINED):
+            some = plain[at:at + JOINED]
+            ids = self._encoded([b" ".join(some).decode()])[0]
+            ends = np.r_[0, np.flatnonzero(self.last[ids]) + 1].tolist()
+            if len(ends) == len(some) + 1:
+                raw = ids.tobytes()
+                self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(some, ends, ends[1:]))
+                fresh.difference_update(some)
+        other = list(fresh)
+        self.known.update(zip(other, (ids.tobytes() for ids in self._encoded([w.decode() for w in other]))))
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Ids of each whole text as little-endian unsigned 32-bit integers; new words of all texts are encoded together."""
+        rows = [(text or "").encode().split() for text in texts]
+        parts = {}
+        for word in self.known.absent(chain.from_iterable(rows)):
+            stem = word.rstrip(STOPS)
+            parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word,)
+        self._learn(p for own in parts.values() for p in own if p)
+        for word, own in parts.items():
+            self.known[word] = b"".join([self.known[p] for p in own if p])
+        return [b"".join(map(self.known.__getitem__, words)) for words in rows]
 
 
 @functools.cache
@@ -109,7 +117,8 @@ def encode_words(text: str | Column, tokenizer_path: str, end_id: int) -> Column
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
-            yield pa.array([encoder(tokenizer_path).encode(t) + end for t in texts.to_pylist()], pa.binary())
+            yield pa.array([own + end for part in slices(texts) for own in encoder(tokenizer_path).encode(part.to_pylist())],
+                           pa.binary())
 
     return ids.asNondeterministic()(text)
 

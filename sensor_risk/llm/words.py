@@ -61,6 +61,14 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk
         row = stop
 
 
+def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Cut a string column into consecutive slices of about ``max_bytes``; a text is never cut."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64)) // max_bytes, prepend=-1)).tolist()
+    for a, b in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(a, b - a)
+
+
 def split_words(chunk: Chunk) -> Words:
     offsets, data = chunk
     inside = ~SPACE[data]

@@ -88,6 +88,21 @@ def test_id_files_round_trip_in_order(spark, docs, texts, tmp_dir):
         start += len(want)
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    encoder = id_files.WordEncoder(jobs.word_tokenizer())
+    library, calls = encoder.library, []
+
+    class Counted:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(library, name)
+
+    encoder.library = Counted()
+    texts = [f"Made{chr(97 + i)} up, words{chr(97 + i)}! x{i}y don't" for i in range(20)] + [None, ""]
+    want = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want and len(calls) == 2
+
+
 def test_variable_length_coding_keeps_every_width():
     values = np.array([0, 255, 256, 65535, 65536, 2 ** 24 - 1, 2 ** 24, 2 ** 32 - 1, 7])
     for count in range(len(values) + 1):
