@@ -14,7 +14,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sensor_risk.llm.components import components
 from sensor_risk.llm.storage import counter_blocks, drop, stored, sum_blocks
@@ -96,11 +96,17 @@ def _marks(chosen: DataFrame) -> np.ndarray:
     return sum_blocks(chosen.select("doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
 
 
+def _held_by_several(rows: DataFrame, owner: str, *more: Column) -> DataFrame:
+    """The rows whose ``member`` more than one ``owner`` has, and ``more`` columns; rows are shuffled once."""
+    same = Window.partitionBy("member")
+    return (rows.select("*", F.min(owner).over(same).alias("least"), F.max(owner).over(same).alias("last"), *more)
+            .where("least < last").drop("least", "last"))
+
+
 def members_of_two_parts(sets: DataFrame) -> DataFrame:
     """(set, part, member, sets) for the members that sets of more than one part hold, with the number of those sets."""
-    rows = sets.select("set", "part", F.explode("members").alias("member")).repartition("member")
-    common = rows.groupBy("member").agg(F.count("*").alias("sets"), F.min("part").alias("least"), F.max("part").alias("last"))
-    return rows.join(common.where("least < last").select("member", "sets"), "member")
+    rows = sets.select("set", "part", F.explode("members").alias("member"))
+    return _held_by_several(rows, "part", F.count("*").over(Window.partitionBy("member")).alias("sets"))
 
 
 def pairs_between_parts(sets: DataFrame, percent: int) -> DataFrame:
@@ -172,10 +178,9 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     prefixes = stored(docs.select(F.col("doc_id").cast("long"), "text")
                       .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
     indexed = stored(prefixes.drop("prefix"), "sets")
-    rows = prefixes.select("set", F.explode("prefix").alias("member")).repartition("member")
-    groups = rows.groupBy("member").agg(F.min("set").alias("least"), F.max("set").alias("last")).where("least < last")
+    rows = _held_by_several(prefixes.select("set", F.explode("prefix").alias("member")), "set")
     sizes = indexed.where("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
-    shared = stored(rows.join(groups.select("member"), "member").distinct().join(sizes, "set"), "shared")
+    shared = stored(rows.distinct().join(sizes, "set"), "shared")
     drop(prefixes)
     # The head of a member is its set with the most shared members: copies that
     # were changed in different places resemble their original most.

@@ -9,12 +9,13 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from sensor_risk.llm import chat, hidden_markov, mixture, shingle_join, vectors
+from sensor_risk.llm import chat, hidden_markov, mixture, shingle_join, storage, vectors
 from sensor_risk.llm.components import components
 
 
@@ -74,6 +75,28 @@ def test_copies_changed_in_different_places_meet_in_few_pairs(spark):
     assert (80, 0) in {(r.a, r.b) for r in pairs} and len(pairs) < 80
 
 
+def test_members_of_two_parts_are_shuffled_once(spark):
+    sets = spark.createDataFrame([(1, 1, [5, 6]), (2, 1, [6, 7]), (3, 3, [7, 8, 9]), (4, 4, [7])],
+                                 "set long, part long, members array<long>")
+    found = shingle_join.members_of_two_parts(sets)
+    assert sorted((r["set"], r["member"], r["sets"]) for r in found.collect()) == [(2, 7, 3), (3, 7, 3), (4, 7, 3)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    storage.stored(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not {name for name in shuffle_files() - before if name.endswith(".data")}
+
+
 def test_one_of_each_judges_rows_and_not_ids(spark):
     # Made-up texts: two different ones share an id, and copies come without one.
     a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
