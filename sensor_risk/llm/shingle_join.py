@@ -1,15 +1,15 @@
-"""Exact similarity join of documents on their word shingles, by prefix filters under several orders.
-
-Two sets with a Jaccard similarity of at least t share one of the first
-n - ceil(t * n) + 1 members of each, whatever the order of all shingles. So a
-candidate pair must share a prefix member under every one of several orders
-before the sets themselves are compared. Every order puts shingles that are
-frequent in the corpus last, which keeps passages that many documents share
-out of the prefixes.
+"""Exact similarity join of documents on their word shingles, by parts that similar sets have in common.
+
+All shingles are dealt to a fixed number of parts by their hash. Two similar
+sets differ in few shingles, and each difference spoils one part, so they
+agree on some whole parts. A part that holds several shingles of a text is
+rarely the same in texts that only share a passage; so few documents meet, in
+a corpus of any size, and only those are compared.
 """
 
 from __future__ import annotations
 
+import functools
 from typing import Iterator
 
 import numpy as np
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sensor_risk.llm.components import components
-from sensor_risk.llm.storage import counter_blocks, drop, stored, sum_blocks
+from sensor_risk.llm.storage import drop, stored
 from sensor_risk.llm.words import LOWER, mixed, span_hashes, split_words, text_chunks, windows
 
 SHINGLE_WORDS = 5
-ORDERS = 3
-COUNTERS = 1 << 22
-EXTRA_PERCENT = 10
+LEAST_PARTS = 64
+MARKS = 1 << 27
+KNOWN_SETS = 200_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -52,48 +52,99 @@ def set_id(members: np.ndarray) -> int:
         return int(mixed(np.array([mixed(members, 11).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
 
 
-def prefix(members: np.ndarray, levels: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The members that a similar set must share one of, under one order: rare levels first, then by a hash."""
-    size = len(members) - -(-percent * len(members) // 100) + 1
-    key = mixed(members, 100 + order) >> np.uint64(6) | levels[members % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(58)
-    return members[np.argpartition(key, size - 1)[:size]] if size < len(members) else members
+@functools.cache
+def _parts(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of 2**bits parts of the hashes starts, but the first, and a random name of each."""
+    numbers = np.arange(1 << bits, dtype=np.uint64)
+    return numbers[1:] << np.uint64(64 - bits), mixed(numbers, bits)
 
 
-def frequency_levels(docs: DataFrame) -> np.ndarray:
-    """Roughly how frequent each shingle is: the binary logarithm of a shared counter.
+def shared_parts(members: np.ndarray, percent: int) -> np.ndarray:
+    """Names of whole parts of a sorted set, one of which every similar set names too.
 
-    All documents are counted, in a fixed number of counters.
+    Sets of n members differ from similar ones in at most n * (1 / t - 1)
+    members, so one part more than that is enough if all sets choose in the
+    same order: parts with most members first, then by a hash. The number of
+    parts grows in steps with the size; a set near the next step names parts of
+    both.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for members in shingle_sets(batch["text"]):
-                np.add.at(total, members % np.uint64(COUNTERS), 1)
-        yield counter_blocks(total)
-
-    total = sum_blocks(docs.select("text").mapInArrow(count, "block int, counters binary"), COUNTERS)
-    noise = max(1.0, float(np.median(total)) * 2)
-    return np.clip(np.log2(np.maximum(total / noise, 1)), 0, 62).astype(np.uint8)
+    differ = len(members) * (100 - percent) // percent
+    sums = np.zeros(len(members) + 1, np.uint64)
+    np.cumsum(members, out=sums[1:])
+    names, bits = [], LEAST_PARTS.bit_length() - 1
+
+    def holds(size: int) -> bool:
+        # Enough parts have members then, even if all that may differ are spoiled.
+        return size * (100 - percent) * 8 < percent * 7 << bits
+
+    while not holds(len(members)):
+        bits += 2
+    while True:
+        starts, salts = _parts(bits)
+        ends = np.zeros(len(salts) + 1, np.int64)
+        ends[1:-1], ends[-1] = np.searchsorted(members, starts), len(members)
+        count = np.minimum(ends[1:] - ends[:-1], 63).astype(np.uint64)
+        total = sums[ends]
+        name = total[1:] - total[:-1] + salts
+        order = (np.uint64(63) - count) << np.uint64(58) | name >> np.uint64(6)
+        names.append(name[np.argpartition(order, differ)[:differ + 1]])
+        if holds(len(members) * 100 // percent):
+            return np.concatenate(names)
+        bits += 2
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64())
 
 
-def _mark(docs: pa.Array) -> np.ndarray:
-    return (mixed(docs.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), 3)
-            % np.uint64(COUNTERS)).astype(np.int64)
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([*values, np.zeros(0, np.uint64)])))
+
+
+def _mark(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MARKS))
+
 
+def _marked(chosen: DataFrame, column: str):
+    """A test for arrays of marks: whether ``chosen`` has that number. A few others pass by chance.
 
-def _marks(chosen: DataFrame) -> np.ndarray:
-    """A fixed-size table that tells which documents are chosen; a few others match by chance."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    Choices reach the tasks as a bitmap of fixed size, so large rows need not be shuffled to select them.
+    """
+    words = chosen.select(_mark(column).alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bitmap = chosen.sparkSession.sparkContext.broadcast(bitmap)
+
+    def test(marks: pa.Array) -> pa.Array:
+        at = marks.to_numpy()
+        return pa.array((bitmap.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return test
+
+
+def sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(set, members) of the documents whose doc_id is chosen, and a few others."""
+    test = _marked(chosen, "doc_id")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total[_mark(batch["doc_id"])] = 1
-        yield counter_blocks(total)
+            sets = [m for m in shingle_sets(batch.filter(test(batch["mark"]))["text"]) if len(m)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), _lists(sets)], ["set", "members"])
+
+    return docs.select(_mark("doc_id").alias("mark"), "text").mapInArrow(read, "set long, members array<long>")
 
-    return sum_blocks(chosen.select("doc_id").coalesce(8).mapInArrow(mark, "block int, counters binary"), COUNTERS) > 0
+
+def only(sets: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``sets`` whose set is chosen, and a few others."""
+    test = _marked(chosen, "set")
+
+    @F.arrow_udf("boolean")
+    def wanted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(test, batches)
+
+    return sets.where(wanted(_mark("set")))
 
 
 def _held_by_several(rows: DataFrame, owner: str, *more: Column) -> DataFrame:
@@ -115,9 +166,10 @@ def pairs_between_parts(sets: DataFrame, percent: int) -> DataFrame:
     Members that only one part has cannot be shared with another, so they
     come first in every set's order and the others follow, rare ones first.
     A set similar to one at least as large shares one of its first
-    n - ceil(2 * t / (1 + t) * n) + 1 members with it. Copies that were changed
-    in different places hold only their own changes there, so a large group of
-    them meets in few pairs or none.
+    n - ceil(2 * t / (1 + t) * n) + 1 members with it. From their first shared
+    member on, both must still have as many members as they need in common.
+    Copies that were changed in different places have used that up by their own
+    changes, so a large group of them gives few pairs or none.
     """
     ordered = (members_of_two_parts(sets).groupBy("set", "part")
                .agg(F.sort_array(F.collect_set(F.struct("sets", "member")))["member"].alias("common"))
@@ -128,13 +180,16 @@ def pairs_between_parts(sets: DataFrame, percent: int) -> DataFrame:
     def first_members(name: str, share) -> DataFrame:
         count = F.col("most") - F.ceil(F.col("size") * share[0] / share[1]) + 1
         return ordered.where(count > 0).select(
-            F.explode(F.slice("common", 1, count.cast("int"))).alias("member"),
-            *(F.col(c).alias(f"{name}_{c}") for c in ("set", "part", "size", "most")))
+            F.posexplode(F.slice("common", 1, count.cast("int"))).alias("at", "member"),
+            *(F.col(c).alias(f"{name}_{c}") for c in ("set", "part", "size", "most"))
+        ).withColumn(f"{name}_left", F.col(f"{name}_most") - F.col("at")).drop("at", f"{name}_most")
 
     small, large = first_members("a", (2 * percent, 100 + percent)), first_members("b", (percent, 100))
-    enough = F.least("a_most", "b_most") * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
-    return small.join(large, "member").where((F.col("a_part") != F.col("b_part")) & (F.col("a_size") <= F.col("b_size")) & enough).select(
-        F.greatest("a_set", "b_set").alias("a"), F.least("a_set", "b_set").alias("b")).distinct()
+    enough = F.least("a_left", "b_left") * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    pairs = small.join(large, "member").where((F.col("a_part") != F.col("b_part")) & (F.col("a_size") <= F.col("b_size")) & enough)
+    pairs = stored(pairs.select(F.greatest("a_set", "b_set").alias("a"), F.least("a_set", "b_set").alias("b")).distinct(), "pairs")
+    drop(ordered)
+    return pairs
 
 
 def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -145,133 +200,77 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     words links with nothing and is its own component. Rows of equal texts
     are in one component.
 
-    Documents of equal sets are handled as one set. Each shared prefix member
+    Documents of equal sets are handled as one set. Each shared part of sets
     first offers one of its sets to all its others; sets that this does not
     bring together are then compared with one another, so that large groups of
     near copies cost about as many comparisons as they have documents and no
     link between two components is missed.
     """
-    spark = docs.sparkSession
-    levels = spark.sparkContext.broadcast(frequency_levels(docs))
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        known = set()
         for batch in batches:
-            names, sizes, prefixes = [], [], []
+            names, sizes, parts = [], [], []
+            if len(known) > KNOWN_SETS:
+                known.clear()
             for members in shingle_sets(batch["text"]):
-                names.append(set_id(members) if len(members) else None)
+                name = set_id(members) if len(members) else None
+                # Copies met before in this task have named their parts already.
+                parts.append(members[:0] if name is None or name in known else shared_parts(members, percent))
+                known.add(name)
+                names.append(name)
                 sizes.append(len(members))
-                prefixes.append(members)
-            own = np.array([n or 0 for n in names], np.int64)
-            fresh = np.zeros(len(own), bool)
-            fresh[np.unique(own, return_index=True)[1]] = True
-            fresh &= ~np.isin(own, seen)
-            seen = np.unique(np.r_[seen, own])[-(1 << 20):]
-            # Copies met before in this task have added their prefix already.
-            prefixes = [prefix(m, levels.value, 0, percent) if new and len(m) else m[:0] for m, new in zip(prefixes, fresh)]
-            ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([*prefixes, np.zeros(0, np.uint64)])))],
-                ["doc_id", "set", "size", "prefix"])
-
-    prefixes = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                      .mapInArrow(index, "doc_id long, set long, size long, prefix array<long>"), "prefixes")
-    indexed = stored(prefixes.drop("prefix"), "sets")
-    rows = _held_by_several(prefixes.select("set", F.explode("prefix").alias("member")), "set")
+                [batch["doc_id"], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), _lists(parts)],
+                ["doc_id", "set", "size", "parts"])
+
+    named = stored(docs.select(F.col("doc_id").cast("long"), "text")
+                   .mapInArrow(index, "doc_id long, set long, size long, parts array<long>"), "parts")
+    indexed = stored(named.drop("parts"), "documents")
+    rows = _held_by_several(named.select("set", F.explode("parts").alias("member")), "set")
     sizes = indexed.where("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
     shared = stored(rows.distinct().join(sizes, "set"), "shared")
-    drop(prefixes)
-    # The head of a member is its set with the most shared members: copies that
-    # were changed in different places resemble their original most.
+    drop(named)
+    # The head of a shared part is its set with the most shared parts: copies
+    # that were changed in different places resemble their original most.
     degree = shared.groupBy("set").agg(F.count("*").alias("degree"))
     heads = shared.select("set", "member").join(degree, "set").groupBy("member").agg(
         F.max(F.struct("degree", "set"))["set"].alias("head"))
     headless, shared = shared, stored(shared.join(heads, "member"), "heads")
     drop(headless)
+    sets = stored(sets_of(docs, shared.select("set", "doc_id").distinct()), "sets")
 
     def sized(left: str, right: str):
         return ((F.col(left) * 100 >= F.col(right) * percent) & (F.col(right) * 100 >= F.col(left) * percent))
 
-    def reread(chosen: DataFrame, cuts: list, kind: str, name: str) -> DataFrame:
-        """One document of each chosen (set, doc_id) again: what each of ``cuts`` takes of its set."""
-        marks = spark.sparkContext.broadcast(_marks(chosen))
-        number = np.int32 if kind == "int" else np.int64
-
-        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.filter(pa.array(marks.value[_mark(batch["doc_id"])]))
-                sets = [m for m in shingle_sets(batch["text"]) if len(m)]
-                lists = [[cut(m).view(number) for m in sets] for cut in cuts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id(m) for m in sets], pa.int64())]
-                    + [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, c)]), pa.int32()),
-                                                pa.array(np.concatenate([*c, np.zeros(0, number)]))) for c in lists],
-                    ["set", *(f"part{i}" for i in range(len(lists)))])
-
-        columns = [f"part{i} array<{kind}>" for i in range(len(cuts))]
-        return stored(docs.select(F.col("doc_id").cast("long"), "text")
-                      .mapInArrow(again, ", ".join(["set long", *columns])), name)
-
-    def whole(members: np.ndarray) -> np.ndarray:
-        return members
-
-    def short(order: int):
-        # Cut to 32 bits each, as they only filter.
-        return lambda members: prefix(members, levels.value, order, percent).astype(np.uint32)
-
-    def long_prefix(members: np.ndarray) -> np.ndarray:
-        return prefix(members, levels.value, 0, percent - EXTRA_PERCENT)
-
-    filters = reread(shared.select("set", "doc_id").distinct(), [short(k) for k in range(1, ORDERS)], "int", "filters")
-
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the other orders' filters and then the exact comparison."""
-        def side(table: DataFrame, name: str) -> DataFrame:
-            return table.select(F.col("set").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in table.columns[1:]))
-
-        both = pairs.join(side(filters, "a"), "a").join(side(filters, "b"), "b")
-        for part in filters.columns[1:]:
-            both = both.where(F.arrays_overlap(f"a_{part}", f"b_{part}"))
-        both = candidates = stored(both.select("a", "b").distinct(), "candidates")
-        wanted = both.select(F.col("a").alias("set")).union(both.select("b")).distinct()
-        sets = reread(wanted.join(sizes, "set").select("set", "doc_id"), [whole], "long", "sets")
-        both = both.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-        common = F.size(F.array_intersect("a_part0", "b_part0"))
-        found = stored(both.where(common * 100 >= (F.size("a_part0") + F.size("b_part0") - common) * percent).select("a", "b"), "links")
-        drop(candidates, sets)
+        """The pairs that pass the exact comparison."""
+        some = only(sets, pairs.select(F.col("a").alias("set")).union(pairs.select("b")))
+        a, b = (some.select(F.col("set").alias(name), F.col("members").alias(f"{name}_members")) for name in "ab")
+        common = F.size(F.array_intersect("a_members", "b_members"))
+        both = F.size("a_members") + F.size("b_members") - common
+        found = stored(pairs.join(a, "a").join(b, "b").where(common * 100 >= both * percent).select("a", "b"), "links")
+        drop(pairs)
         return found
 
     head_size = shared.where("set = head").select("member", F.col("size").alias("head_size"))
     offers = shared.where("set <> head").join(head_size, "member").where(sized("size", "head_size"))
-    links = linked(offers.select(F.col("head").alias("a"), F.col("set").alias("b")).distinct())
+    links = linked(stored(offers.select(F.col("head").alias("a"), F.col("set").alias("b")).distinct(), "pairs"))
     near = components(links)
 
     part = F.coalesce("component", "set")
     members = stored(shared.join(near.withColumnRenamed("node", "set"), "set", "left")
-                     .select("member", "head", "set", "size", "doc_id", part.alias("part")), "parts")
+                     .select("member", "head", "set", "size", part.alias("part")), "members")
     heads = members.where("set = head").select("member", F.col("part").alias("head_part"))
     others = members.where("set <> head").join(heads, "member")
     # Only where a set is apart from the head can two others still need a comparison.
     unsettled = others.groupBy("member").agg(
         F.min("part").alias("least"), F.max("part").alias("last"), F.max(F.col("part") != F.col("head_part")).alias("apart")
     ).where("apart and least < last").select("member")
-    open_sets = stored(others.join(unsettled, "member").select("set", "size", "doc_id", "part").distinct(), "open")
+    open_sets = stored(others.join(unsettled, "member").select("set", "size", "part").distinct(), "open")
     drop(shared, members)
-
-    def with_members(chosen: DataFrame, table: DataFrame) -> DataFrame:
-        return chosen.join(table, "set").select("set", "part", "size", F.col("part0").alias("members"))
-
-    # Prefixes longer by a share e of each set have more than e of the smaller
-    # set in common, which rules out most sets that only share a passage.
-    longer = reread(open_sets, [long_prefix], "long", "longer")
-    enough = F.col("found") * 10000 > F.col("size") * percent * EXTRA_PERCENT
-    found = members_of_two_parts(with_members(open_sets, longer)).groupBy("set").agg(F.count("*").alias("found"))
-    close = stored(open_sets.join(found, "set").where(enough).drop("found"), "close")
-    drop(longer, open_sets)
-    sets = reread(close, [whole], "long", "sets")
-    more = linked(pairs_between_parts(with_members(close, sets), percent))
-    drop(filters, close, sets)
+    more = linked(pairs_between_parts(
+        open_sets.join(only(sets, open_sets), "set").select("set", "part", "size", "members"), percent))
+    drop(open_sets, sets)
     near = components(links.union(more))
 
     group = F.coalesce("component", "set")

@@ -75,6 +75,39 @@ def test_copies_changed_in_different_places_meet_in_few_pairs(spark):
     assert (80, 0) in {(r.a, r.b) for r in pairs} and len(pairs) < 80
 
 
+def test_sets_beside_a_large_part_give_few_pairs(spark):
+    # 40 linked copies of an original, and 80 sets that share 30 changes with one other and change 40 members alone.
+    draw = np.random.RandomState(5)
+    sets = [np.r_[draw.permutation(500)[20:], 1000 * (i + 1) + np.arange(20)] for i in range(40)]
+    sets += [np.r_[draw.permutation(500)[70:], 1000 * (i + 1) + np.arange(40), 900000 + 100 * (i // 2) + np.arange(30)]
+             for i in range(40, 120)]
+    rows = [(i, max(i, 39), len(m), sorted(m.tolist())) for i, m in enumerate(sets)]
+    pairs = shingle_join.pairs_between_parts(
+        spark.createDataFrame(rows, "set long, part long, size int, members array<long>"), 80).collect()
+    assert {(r.a, r.b) for r in pairs} <= {(i + 1, i) for i in range(40, 120, 2)}
+
+
+def test_similar_sets_name_a_part_in_common_and_others_rarely():
+    draw = np.random.RandomState(6)
+
+    def members(n):
+        return draw.randint(0, 1 << 62, n).astype(np.uint64) * np.uint64(4)
+
+    strangers = 0
+    for n in [1, 3, 4, 5, 9, 40, 178, 179, 223, 224, 225, 280, 895, 896, 1120, 5000]:
+        for percent in (50, 80, 100):
+            own = members(n)
+            most = n * (100 - percent) // percent
+            for other in (np.r_[own, members(most)], own[: -(-n * percent // 100)],
+                          np.r_[own[n * (100 - percent) // (100 + percent):], members(n * (100 - percent) // (100 + percent))]):
+                assert np.intersect1d(shingle_join.shared_parts(np.sort(own), percent),
+                                      shingle_join.shared_parts(np.sort(other), percent)).size
+        passage = np.r_[own[:n // 5], members(n - n // 5)]
+        strangers += n >= 40 and np.intersect1d(shingle_join.shared_parts(np.sort(own), 80),
+                                                shingle_join.shared_parts(np.sort(passage), 80)).size
+    assert strangers < 60
+
+
 def test_members_of_two_parts_are_shuffled_once(spark):
     sets = spark.createDataFrame([(1, 1, [5, 6]), (2, 1, [6, 7]), (3, 3, [7, 8, 9]), (4, 4, [7])],
                                  "set long, part long, members array<long>")
