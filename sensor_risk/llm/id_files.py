@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import functools
 import os
-from itertools import chain
+import re
 from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -23,9 +24,12 @@ from sensor_risk.llm.recent import Recent
 from sensor_risk.llm.storage import BLOCK, counter_blocks, sum_blocks
 from sensor_risk.llm.words import slices
 
+SLICE_BYTES = 8 << 20
 BLOCK_IDS = 1 << 20
 JOINED = 1000
-STOPS = b".,;:!?*#$%&|()\"<>-"
+STOPS = ".,;:!?*#$%&|()\"<>-"
+NOTHING = pa.scalar(b"", pa.large_binary())
+MARKED = rf"(?s)^.*[^{re.escape(STOPS)}]"
 BLOCKS = ("shard int, position long, doc_ids array<long>, lengths array<int>, control binary, data binary")
 
 # For each control byte: which of the 4 x 4 bytes of its ranks are stored.
@@ -89,17 +93,23 @@ class WordEncoder:
         other = list(fresh)
         self.known.update(zip(other, (ids.tobytes() for ids in self._encoded([w.decode() for w in other]))))
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, each put together from those of its letters and of the marks that follow them."""
+        stems = pc.utf8_rtrim(words, characters=STOPS)
+        plain = pc.utf8_is_alpha(stems)
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, MARKED, ""), "")
+        parts = pa.concat_arrays([pc.if_else(plain, pc.ascii_lower(stems), words), marks]).dictionary_encode()
+        names = parts.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn(names)
+        ids = pa.array(list(map(self.known.__getitem__, names)), pa.large_binary()).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], NOTHING)
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each whole text as little-endian unsigned 32-bit integers; new words of all texts are encoded together."""
-        rows = [(text or "").encode().split() for text in texts]
-        parts = {}
-        for word in self.known.absent(chain.from_iterable(rows)):
-            stem = word.rstrip(STOPS)
-            parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word,)
-        self._learn(p for own in parts.values() for p in own if p)
-        for word, own in parts.items():
-            self.known[word] = b"".join([self.known[p] for p in own if p])
-        return [b"".join(map(self.known.__getitem__, words)) for words in rows]
+        """Ids of each whole text as little-endian unsigned 32-bit integers; a word of many texts is looked up once."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()).fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), NOTHING).to_pylist()
 
 
 @functools.cache
@@ -117,8 +127,8 @@ def encode_words(text: str | Column, tokenizer_path: str, end_id: int) -> Column
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
-            yield pa.array([own + end for part in slices(texts) for own in encoder(tokenizer_path).encode(part.to_pylist())],
-                           pa.binary())
+            yield pa.array([own + end for part in slices(texts, SLICE_BYTES)
+                            for own in encoder(tokenizer_path).encode(part.to_pylist())], pa.binary())
 
     return ids.asNondeterministic()(text)
 
@@ -128,9 +138,9 @@ def _id_ranks(ids: DataFrame, id_space: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(-(-id_space // BLOCK) * BLOCK, np.int64)
         for batch in batches:
-            for value in batch["ids"]:
-                total += 0 if value.as_py() is None else np.bincount(
-                    np.frombuffer(value.as_py(), "<u4"), minlength=len(total))
+            for part in slices(batch["ids"]):
+                ids = np.frombuffer(b"".join(part.drop_null().to_pylist()), "<u4")
+                total += np.bincount(ids, minlength=len(total))
         yield counter_blocks(total)
 
     counts = sum_blocks(ids.select("ids").mapInArrow(count, "block int, counters binary"), -(-id_space // BLOCK) * BLOCK)

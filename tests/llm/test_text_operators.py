@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensor_risk.llm import boosting, id_files, jobs, pieces, quality, token_counts
+from sensor_risk.llm.recent import Recent
 from sensor_risk.llm.repetition import repetition
 
 # Texts made up for the tests: control strings, odd white space, scripts without spaces.
@@ -103,6 +104,20 @@ def test_new_words_of_many_texts_are_encoded_together():
     assert encoder.encode(texts) == want and len(calls) == 2
 
 
+def test_a_repeated_word_is_looked_up_once():
+    encoder = id_files.WordEncoder(jobs.word_tokenizer())
+    asked = []
+
+    class Counted(Recent):
+        def absent(self, keys):
+            asked.extend(keys)
+            return super().absent(keys)
+
+    encoder.known = Counted()
+    encoder.encode(["Same, words same words."] * 50)
+    assert sorted(asked) == [b"", b",", b".", b"same", b"words"]
+
+
 def test_variable_length_coding_keeps_every_width():
     values = np.array([0, 255, 256, 65535, 65536, 2 ** 24 - 1, 2 ** 24, 2 ** 32 - 1, 7])
     for count in range(len(values) + 1):
