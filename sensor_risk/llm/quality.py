@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sensor_risk.llm.boosting import Trees, fit_trees, score_rows
+from sensor_risk.llm.recent import make_room
 from sensor_risk.llm.repetition import SYMBOL, repeats
-from sensor_risk.llm.words import LOWER, Chunk, per_text, span_hashes, split_words, text_chunks
+from sensor_risk.llm.words import LOWER, SMALL_CHUNK_BYTES, Chunk, per_text, span_hashes, split_words, text_chunks
 
 STATISTICS = ["words", "word_length", "word_length_spread", "symbol", "upper", "digit", "punctuation", "exclamation",
               "bar", "non_ascii", "lines", "repeated_next", "distinct_words", "longest_word", "worst_part"]
@@ -63,12 +64,13 @@ def text_statistics(chunk: Chunk) -> np.ndarray:
 
 
 def _rows(texts: pa.Array) -> np.ndarray:
-    parts = [text_statistics(chunk) for chunk in text_chunks(texts)]
+    parts = [text_statistics(chunk) for chunk in text_chunks(texts, SMALL_CHUNK_BYTES)]
     return np.concatenate(parts) if parts else np.zeros((0, len(STATISTICS)))
 
 
 @F.arrow_udf(from_arrow_type(pa.list_(pa.float64())))
 def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    make_room()
     for texts in batches:
         rows = _rows(texts)
         yield pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(STATISTICS), pa.int32()), rows.ravel())
@@ -101,6 +103,7 @@ def quality_score(text: str | Column, trees: Trees) -> Column:
     """
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        make_room()
         for texts in batches:
             yield pa.array(score_rows(trees, _rows(texts)), pa.float64())
 

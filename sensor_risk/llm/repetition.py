@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sensor_risk.llm.words import Chunk, mixed, per_text, span_hashes, split_words, text_chunks, windows
+from sensor_risk.llm.recent import make_room
+from sensor_risk.llm.words import SMALL_CHUNK_BYTES, Chunk, mixed, per_text, span_hashes, split_words, text_chunks, windows
 
 # Largest share of a text's word characters that may lie inside repeats, by
 # n-gram length: all copies of the most frequent n-gram, and all n-grams that
@@ -143,8 +144,9 @@ def repetition_of(chunk: Chunk) -> dict[str, np.ndarray]:
 
 @F.arrow_udf(from_arrow_type(pa.struct(FIELDS)))
 def _repetition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    make_room()
     for texts in batches:
-        parts = [repetition_of(chunk) for chunk in text_chunks(texts)]
+        parts = [repetition_of(chunk) for chunk in text_chunks(texts, SMALL_CHUNK_BYTES)]
         yield pa.StructArray.from_arrays(
             [pa.array(np.concatenate([p[name] for p in parts]) if parts else [], kind) for name, kind in FIELDS.items()],
             list(FIELDS))

@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
+# For work that holds dozens of numbers per word or byte at a time.
+SMALL_CHUNK_BYTES = 1 << 20
 SPAN = 1 << 18
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -62,7 +64,7 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk
 
 
 def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Cut a string column into consecutive slices of about ``max_bytes``; a text is never cut."""
+    """Cut a string or binary column into consecutive slices of about ``max_bytes``; a value is never cut."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     starts = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64)) // max_bytes, prepend=-1)).tolist()
     for a, b in zip(starts, [*starts[1:], len(texts)]):

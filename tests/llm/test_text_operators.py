@@ -9,10 +9,12 @@ import re
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sensor_risk.llm import boosting, id_files, jobs, pieces, quality, token_counts
+from sensor_risk.llm import repetition as repetition_rules
 from sensor_risk.llm.recent import Recent
 from sensor_risk.llm.repetition import repetition
 
@@ -56,6 +58,17 @@ def test_word_memory_of_a_worker_stays_small():
     assert 2 * known.most * each < 250e6
 
 
+@pytest.mark.parametrize("operator", [repetition_rules._repetition, quality._statistics])
+def test_rules_free_the_words_that_an_earlier_stage_remembered(operator):
+    earlier, own = Recent(), Recent()
+    for known in (earlier, own):
+        known.absent(["a"])
+        known["a"], known.older = 1, {"b": 2}
+    earlier.stage = 7
+    list(operator.func(iter([pa.array(["some words"])])))
+    assert not earlier and not earlier.older and own["a"] == 1 and own["b"] == 2
+
+
 def test_wrong_merges_are_noticed():
     codec = pieces.PieceCodec(pieces.default_model())
     codec.merge = codec._merge_short = list
